@@ -63,10 +63,9 @@ def filter_iqr(df: DataFrame, col: str, k: float = 3.0, buckets: int = 64) -> Da
     The one-row fence table enters the filter as scalar subqueries, so it is
     computed once and no join is planned.
     """
-    fences = iqr_fences(df, col, k, buckets)
-    lower = fences.select("lower").scalar()
-    upper = fences.select("upper").scalar()
-    return df.filter(F.col(col).between(lower, upper))
+    bounds = iqr_fences(df, col, k, buckets).select(F.struct("lower", "upper")).scalar()
+    marked = df.withColumn("__fences", bounds)
+    return marked.filter(F.col(col).between(F.col("__fences.lower"), F.col("__fences.upper"))).drop("__fences")
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -108,3 +107,28 @@ def dedup_first(
 ) -> DataFrame:
     """Keep the first row per key in ascending ``order_col``, nulls last."""
     return keep_first(df, keys, [F.col(order_col).asc_nulls_last(), *tie_breakers])
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Keep computed columns as computed when later filters use them.
+
+    Catalyst pushes a filter below a projection by copying the projection's
+    expressions into the filter, so a filter on parsed columns would run every
+    parser twice (once to filter, once to project).  Passing the rows through
+    a one-element ``inline`` stops that rewrite; the parsers then run once per
+    row, in the same stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores, before CPU-heavy parsing.
+
+    Large inputs already arrive in many splits and pass through unchanged;
+    only a small input read as a few splits is redistributed round-robin.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

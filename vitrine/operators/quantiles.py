@@ -49,8 +49,12 @@ def exact_quantiles(
     """
     probs = list(probs)
     names = list(names) if names is not None else [f"q_{_suffix(p)}" for p in probs]
-    g = list(group_cols)
-    values = df.select(*g, F.col(value_col).cast("double").alias(_V)).filter(F.col(_V).isNotNull())
+    overall = not group_cols
+    # Without groups, one constant group stands for the whole input; its boundary
+    # table then has exactly one row and is broadcast.
+    g = ["__all"] if overall else list(group_cols)
+    base = df.withColumn("__all", F.lit(0)) if overall else df
+    values = base.select(*g, F.col(value_col).cast("double").alias(_V)).filter(F.col(_V).isNotNull())
 
     # 1. rows per distinct value
     counts = values.groupBy(*g, _V).agg(F.count(F.lit(1)).alias(_N))
@@ -59,15 +63,10 @@ def exact_quantiles(
     #    number of boundaries at or below it.
     cut_points = [i / buckets for i in range(1, buckets)]
     if cut_points:
-        bounds = values.groupBy(*g).agg(
-            F.percentile_approx(_V, cut_points, 10 * buckets).alias("__bounds")
-        )
-        if g:
-            pieces = counts.join(bounds, g, "inner")
-        else:
-            # one boundary array for the whole input, computed once as a scalar subquery
-            pieces = counts.withColumn("__bounds", bounds.select("__bounds").scalar())
-        pieces = pieces.withColumn(
+        bounds = values.groupBy(*g).agg(F.percentile_approx(_V, cut_points, 10 * buckets).alias("__bounds"))
+        if overall:
+            bounds = F.broadcast(bounds)
+        pieces = counts.join(bounds, g, "inner").withColumn(
             _B, F.size(F.filter("__bounds", lambda b: b <= F.col(_V)))
         ).drop("__bounds")
     else:
@@ -109,7 +108,12 @@ def exact_quantiles(
             F.max(h - lo).alias(f"__frac_{name}"),
         ]
     picked = ranked.filter(cond)
-    summary = picked.groupBy(*g).agg(*aggs)
+    if overall:
+        # a global aggregate, so empty input still gives its row of nulls
+        summary = picked.agg(*aggs)
+        g = []
+    else:
+        summary = picked.groupBy(*g).agg(*aggs)
     out = [
         (
             F.col(f"__lo_{n}") + F.col(f"__frac_{n}") * (F.col(f"__hi_{n}") - F.col(f"__lo_{n}"))

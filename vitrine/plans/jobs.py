@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.functions.text import COUNTRY_FIXES, NA_TOKENS, map_values, na_to_null, normalize_email, strip_text
 from vitrine.operators import metrics, modeling, reports
-from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first
+from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
 from vitrine.operators.inference import infer_types
 from vitrine.operators.payloads import freshness_report as _freshness, payload_meta as _payload_meta, unpack_payloads as _unpack
 from vitrine.operators.quality import duplicate_counts, latest_write as _latest_write, null_profile as _null_profile
@@ -49,11 +49,13 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def raw_clients(spark: SparkSession, root: str) -> DataFrame:
-    return read(spark, root, "raw_clients")
+    """Landed client lines, spread over the cores when the files give few splits."""
+    return spread(read(spark, root, "raw_clients"))
 
 
 def raw_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return read(spark, root, "raw_purchases")
+    """Landed purchase lines, spread over the cores when the files give few splits."""
+    return spread(read(spark, root, "raw_purchases"))
 
 
 def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:

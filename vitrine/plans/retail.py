@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.functions.text import COUNTRY_FIXES, blank_to_null, map_values, normalize_email, strip_text
 from vitrine.operators import metrics, modeling
-from vitrine.operators.cleaning import drop_missing, keep_first, nulls_from_tokens
+from vitrine.operators.cleaning import drop_missing, evaluate_once, keep_first, nulls_from_tokens
 from vitrine.operators.quality import null_profile, stage_audit
 from vitrine.operators.quantiles import iqr_fences
 from vitrine.operators.serving import prepare_serving, stamp_load_time
@@ -58,7 +58,7 @@ def parse_purchases(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
     landed = [F.struct(*(raw[c] for c in raw.columns)).alias("__landed")] if keep_landed else []
     base = raw.select(*raw.columns, *landed) if keep_landed else raw
     cells = nulls_from_tokens(base, PURCHASE_COLUMNS)
-    return cells.select(
+    parsed = cells.select(
         "source_file",
         "line_no",
         parse_id("id_achat").alias("id_achat"),
@@ -68,6 +68,7 @@ def parse_purchases(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
         F.col("produit"),
         *(["__landed"] if keep_landed else []),
     )
+    return evaluate_once(parsed)
 
 
 def complete_purchases(raw: DataFrame) -> DataFrame:
@@ -88,20 +89,18 @@ def purchase_fences(raw: DataFrame, k: float = 3.0) -> DataFrame:
 def fence_counts(raw: DataFrame, k: float = 3.0) -> DataFrame:
     """The fences with how many lines fall below, inside and above them."""
     rows = non_negative_purchases(raw)
-    fences = iqr_fences(rows, "montant", k)
-    lower, upper = fences.select("lower").scalar(), fences.select("upper").scalar()
+    fences = iqr_fences(rows, "montant", k).select(F.struct("q1", "q3", "iqr", "lower", "upper")).scalar()
+    rows = rows.withColumn("__fences", fences)
+    f = F.col("__fences")
     m = F.col("montant")
     counts = rows.agg(
-        F.count_if(m < lower).alias("rows_below"),
-        F.count_if(m.between(lower, upper)).alias("rows_inside"),
-        F.count_if(m > upper).alias("rows_above"),
+        F.count_if(m < f["lower"]).alias("rows_below"),
+        F.count_if(m.between(f["lower"], f["upper"])).alias("rows_inside"),
+        F.count_if(m > f["upper"]).alias("rows_above"),
+        F.first("__fences").alias("__fences"),
     )
     return counts.select(
-        fences.select("q1").scalar().alias("q1"),
-        fences.select("q3").scalar().alias("q3"),
-        fences.select("iqr").scalar().alias("iqr"),
-        lower.alias("lower"),
-        upper.alias("upper"),
+        *(f[c].alias(c) for c in ("q1", "q3", "iqr", "lower", "upper")),
         *(F.col(c).cast("bigint") for c in ("rows_below", "rows_inside", "rows_above")),
     )
 
@@ -113,10 +112,10 @@ def purchase_stages(raw: DataFrame, k: float = 3.0, keep_landed: bool = False) -
         F.col("id_achat").isNull() | F.col("id_client").isNull() | F.col("date_achat").isNull() | F.col("montant").isNull()
     )
     negative = F.col("montant") < 0
-    fences = purchase_fences(raw, k)
-    inside = F.col("montant").between(fences.select("lower").scalar(), fences.select("upper").scalar())
+    bounds = purchase_fences(raw, k).select(F.struct("lower", "upper")).scalar()
+    inside = F.col("montant").between(F.col("__fences.lower"), F.col("__fences.upper"))
     reason = F.when(missing, "missing").when(negative, "negative").when(~F.coalesce(inside, F.lit(False)), "outlier")
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("__fences", bounds).withColumn("reason", reason).drop("__fences")
 
 
 def purchase_order() -> list[Column]:
@@ -167,7 +166,7 @@ def parse_clients(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
     landed = [F.struct(*(raw[c] for c in raw.columns)).alias("__landed")] if keep_landed else []
     base = raw.select(*raw.columns, *landed) if keep_landed else raw
     cells = nulls_from_tokens(base, CLIENT_COLUMNS)
-    return cells.select(
+    return evaluate_once(cells.select(
         "source_file",
         "line_no",
         parse_id("id_client").alias("id_client"),
@@ -176,7 +175,7 @@ def parse_clients(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
         parse_timestamp("date_inscription").alias("date_inscription"),
         blank_to_null(map_values(strip_text("pays"), COUNTRY_FIXES)).alias("pays"),
         *(["__landed"] if keep_landed else []),
-    )
+    ))
 
 
 def client_order() -> list[Column]:
