@@ -43,8 +43,8 @@ def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
         df.withColumn("__obj", as_object)
         .withColumn("elements", elements)
         .withColumn("ok", F.col("elements").isNotNull())
-        .withColumn("latest_written_at", parse_timestamp(F.col("__obj")["latest_written_at"]))
-        .withColumn("api_time", parse_timestamp(F.col("__obj")["api_time"]))
+        .withColumn("latest_written_at", F.when(F.col("ok"), parse_timestamp(F.col("__obj")["latest_written_at"])))
+        .withColumn("api_time", F.when(F.col("ok"), parse_timestamp(F.col("__obj")["api_time"])))
         .drop("__obj")
     )
 

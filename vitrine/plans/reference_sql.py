@@ -11,7 +11,20 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_SHARED_ORDER = ["_params", "_purchases_parsed", "_purchase_fences", "_silver_purchases", "_clients_parsed", "_silver_clients", "_fact_purchases"]
+_SHARED_ORDER = [
+    "_purchases_parsed",
+    "_purchase_fences",
+    "_silver_purchases",
+    "_clients_parsed",
+    "_silver_clients",
+    "_fact_purchases",
+    "_agg_daily",
+    "_agg_monthly",
+    "_revenue_by_country",
+    "_stats_by_product",
+    "_kpis",
+    "_payload_meta",
+]
 
 
 def _files() -> dict[str, str]:
@@ -34,7 +47,10 @@ def _with_shared(body: str, shared: dict[str, str]) -> str:
         return body
     ordered = [n for n in _SHARED_ORDER if n in needed]
     ctes = ",\n".join(f"{n[1:]} AS (\n{shared[n].strip()}\n)" for n in ordered)
-    return f"WITH {ctes}\n{body.strip()}"
+    text = body.strip()
+    if re.match(r"(?i)^with\b", text):
+        return f"WITH {ctes},\n{text[4:].lstrip()}"
+    return f"WITH {ctes}\n{text}"
 
 
 def reference_sql() -> dict[str, str]:
