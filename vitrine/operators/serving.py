@@ -103,8 +103,17 @@ def prepare_serving(df: DataFrame, key: str | None = None) -> tuple[DataFrame, s
     return normalize_missing(prepared), source
 
 
-def last_per_key(batch: DataFrame, key: str = KEY, order_cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per key: the last under ``order_cols`` (by default the greatest row, for determinism)."""
+def last_per_key(
+    batch: DataFrame, key: str = KEY, order_cols: Sequence[str] | None = None, sequence_col: str | None = None
+) -> DataFrame:
+    """One row per key: the last one.
+
+    ``sequence_col`` names a column that numbers the batch rows in arrival order
+    (it is dropped afterwards); otherwise the greatest row under ``order_cols``
+    (all columns by default) is taken, so the choice is deterministic.
+    """
+    if sequence_col is not None:
+        return keep_first(batch, [key], [F.col(sequence_col).desc_nulls_last()]).drop(sequence_col)
     cols = list(order_cols) if order_cols else [c for c in batch.columns if c != key]
     return keep_first(batch, [key], [F.col(c).desc_nulls_last() for c in cols])
 
@@ -115,6 +124,7 @@ def upsert(
     as_of: dt.datetime | str,
     key: str = KEY,
     order_cols: Sequence[str] | None = None,
+    sequence_col: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` by ``key``.
 
@@ -124,7 +134,7 @@ def upsert(
     merged rows get ``_written_at = as_of``.  One full outer join, no rewrite of
     values that did not change.
     """
-    b = last_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols)
+    b = last_per_key(batch.filter(F.col(key).isNotNull()), key, order_cols, sequence_col)
     b = stamp_load_time(b.drop(WRITTEN_AT), as_of)
     batch_cols = [c for c in b.columns if c != key]
     target_cols = [c for c in target.columns if c != key]

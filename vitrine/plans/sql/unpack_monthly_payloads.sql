@@ -2,8 +2,8 @@ SELECT payload_id, CAST(pos AS INTEGER) AS pos, json_extract_string(elem, '$.yea
 FROM (
   SELECT payload_id, unnest(arr) AS elem, unnest(range(len(arr))) AS pos
   FROM (
-    SELECT m.payload_id, json_extract(CASE WHEN json_type(trim(a.body, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288)))) = 'ARRAY' THEN trim(a.body, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))) ELSE json_extract(trim(a.body, (chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(32) || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287) || chr(12288))), '$.data') END, '$[*]') AS arr
-    FROM payload_meta m JOIN api_payloads a ON a.payload_id = m.payload_id
-    WHERE m.ok AND m.endpoint = '/agg_monthly'
+    SELECT payload_id, json_extract(CASE WHEN json_type(body_json) = 'ARRAY' THEN body_json ELSE json_extract(body_json, '$.data') END, '$[*]') AS arr
+    FROM payload_meta
+    WHERE ok AND endpoint = '/agg_monthly'
   )
 )

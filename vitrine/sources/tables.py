@@ -92,6 +92,9 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a CSV dataset written by :func:`write_csv` back with a declared schema."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    options = dict(CSV_OPTIONS)
+    # An unquoted empty field is null; a quoted empty field ("") is the empty text.
+    options["nullValue"] = "\u0000"
+    options["emptyValue"] = ""
     options["timestampNTZFormat"] = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
     return spark.read.options(**options).schema(schema).csv(path)
