@@ -40,10 +40,12 @@ def parse_number(c: Column | str) -> Column:
 
 def parse_id(c: Column | str) -> Column:
     """64-bit integer from numeric text whose exact value is whole ('7' and '7.0' give 7)."""
-    col = _col(c)
-    s = strip_text(col)
+    s = strip_text(_col(c))
     exact = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
-    return F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    # plain integer text takes the cheap path; fractions and exponents go through decimal
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).otherwise(
+        F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    )
 
 
 def is_integer_literal(c: Column | str) -> Column:

@@ -57,13 +57,13 @@ def filter_non_negative(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col) >= 0)
 
 
-def filter_iqr(df: DataFrame, col: str, k: float = 3.0, buckets: int = 64) -> DataFrame:
+def filter_iqr(df: DataFrame, col: str, k: float = 3.0, mantissa_bits: int = 10) -> DataFrame:
     """Keep rows within ``[q1 - k*IQR, q3 + k*IQR]``, fences computed once over the whole input.
 
     The one-row fence table enters the filter as scalar subqueries, so it is
     computed once and no join is planned.
     """
-    bounds = iqr_fences(df, col, k, buckets).select(F.struct("lower", "upper")).scalar()
+    bounds = iqr_fences(df, col, k, mantissa_bits).select(F.struct("lower", "upper")).scalar()
     marked = df.withColumn("__fences", bounds)
     return marked.filter(F.col(col).between(F.col("__fences.lower"), F.col("__fences.upper"))).drop("__fences")
 

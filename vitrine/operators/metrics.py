@@ -86,7 +86,7 @@ def revenue_by_country(fact: DataFrame, country: str = "pays", amount: str = "mo
 
 
 def stats_by_product(
-    fact: DataFrame, product: str = "produit", amount: str = "montant", buckets: int = 64
+    fact: DataFrame, product: str = "produit", amount: str = "montant", mantissa_bits: int = 10
 ) -> DataFrame:
     """Per non-null product: count, revenue, mean, exact median and sample standard deviation."""
     rows = fact.filter(F.col(product).isNotNull())
@@ -96,16 +96,16 @@ def stats_by_product(
         F.avg(amount).alias("mean"),
         F.stddev_samp(amount).alias("std"),
     )
-    medians = exact_quantiles(rows, amount, [0.5], [product], names=["median"], buckets=buckets)
+    medians = exact_quantiles(rows, amount, [0.5], [product], names=["median"], mantissa_bits=mantissa_bits)
     return basic.join(medians, product, "left").select(product, "count", "revenue", "mean", "median", "std")
 
 
 def quartiles_by(
-    fact: DataFrame, group: str = "produit", amount: str = "montant", buckets: int = 64
+    fact: DataFrame, group: str = "produit", amount: str = "montant", mantissa_bits: int = 10
 ) -> DataFrame:
     """Exact q1, median and q3 of ``amount`` per non-null group."""
     rows = fact.filter(F.col(group).isNotNull())
-    return exact_quantiles(rows, amount, [0.25, 0.5, 0.75], [group], names=["q1", "q2", "q3"], buckets=buckets)
+    return exact_quantiles(rows, amount, [0.25, 0.5, 0.75], [group], names=["q1", "q2", "q3"], mantissa_bits=mantissa_bits)
 
 
 def approx_quartiles(df: DataFrame, amount: str = "montant", accuracy: int = 10_000) -> DataFrame:

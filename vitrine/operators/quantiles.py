@@ -4,87 +4,101 @@
 which does not survive a hot group or a high-cardinality column.  Here the work
 is spread instead:
 
-1. count rows per (group, value), a partial-plus-final aggregate;
-2. cut each group's value range into ``buckets`` pieces at approximate quantiles
-   (``percentile_approx``, a mergeable sketch), so every piece holds a bounded
-   share of the group's distinct values;
-3. a running count inside each (group, piece) window, plus the counts of the
-   earlier pieces of the group (a small table), gives each value its global
-   0-based rank range;
+1. every value gets an order-preserving piece number: its sign, its binary
+   exponent and the leading ``mantissa_bits`` bits of its mantissa, so each
+   piece covers a narrow value range (1/1024 of a power of two by default) and
+   holds a bounded share of the distinct values;
+2. rows are counted per (group, piece, value), a partial-plus-final aggregate,
+   so repeated values collapse before the shuffle;
+3. a running count inside each (group, piece) window, plus the total of the
+   group's earlier pieces (from a small per-piece table), gives every distinct
+   value its global 0-based rank range;
 4. the values whose rank range covers ``floor(h)`` or ``ceil(h)``, with
    ``h = p * (n - 1)``, are kept and interpolated.
 
-The result matches pandas' default ``quantile`` and Spark's ``percentile``.
+The result equals pandas' default ``quantile`` and Spark's ``percentile``.  No
+sketch pass, join with a constant key or subquery is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _V = "__v"
 _N = "__n"
-_B = "__bucket"
+_B = "__piece"
+# Offset that keeps every binary exponent of a finite double (-1074..1023) positive.
+_EXP_OFFSET = 1100
 
 
 def _suffix(p: float) -> str:
     return str(p).replace(".", "_")
 
 
+def order_preserving_piece(v: Column, mantissa_bits: int = 10) -> Column:
+    """A long that orders like ``v``: sign, binary exponent and leading mantissa bits.
+
+    Values in the same piece differ by less than 2**-mantissa_bits of their
+    magnitude.  Division by a power of two is exact, and the estimated exponent
+    is corrected by one step either way, so the key is exactly monotone.
+    """
+    a = F.abs(v)
+    e0 = F.floor(F.log2(a))
+    ratio0 = a / F.pow(F.lit(2.0), e0)
+    e = F.when(ratio0 >= 2.0, e0 + 1).when(ratio0 < 1.0, e0 - 1).otherwise(e0)
+    scale = 1 << mantissa_bits
+    leading = F.floor(a / F.pow(F.lit(2.0), e) * F.lit(float(scale))) - F.lit(scale)
+    magnitude = (e + F.lit(_EXP_OFFSET)) * F.lit(scale) + leading + F.lit(1)
+    return (
+        F.when(v == 0, F.lit(0))
+        .when(v > 0, magnitude)
+        .otherwise(-magnitude)
+        .cast("long")
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int = 64,
+    mantissa_bits: int = 10,
 ) -> DataFrame:
     """One row per group (one row overall without groups) with the exact quantiles.
 
-    Nulls are ignored.  A group without values gives no row when grouped and a
-    row of nulls when not grouped.  ``names`` name the output columns
-    (``q_<p>`` by default).
+    Nulls and NaN are ignored.  A group without values gives no row when
+    grouped and a row of nulls when not grouped.  ``names`` name the output
+    columns (``q_<p>`` by default).
     """
     probs = list(probs)
     names = list(names) if names is not None else [f"q_{_suffix(p)}" for p in probs]
-    overall = not group_cols
-    # Without groups, one constant group stands for the whole input; its boundary
-    # table then has exactly one row and is broadcast.
-    g = ["__all"] if overall else list(group_cols)
-    base = df.withColumn("__all", F.lit(0)) if overall else df
-    values = base.select(*g, F.col(value_col).cast("double").alias(_V)).filter(F.col(_V).isNotNull())
-
-    # 1. rows per distinct value
-    counts = values.groupBy(*g, _V).agg(F.count(F.lit(1)).alias(_N))
-
-    # 2. piece boundaries per group from a sketch; the piece of a value is the
-    #    number of boundaries at or below it.
-    cut_points = [i / buckets for i in range(1, buckets)]
-    if cut_points:
-        bounds = values.groupBy(*g).agg(F.percentile_approx(_V, cut_points, 10 * buckets).alias("__bounds"))
-        if overall:
-            bounds = F.broadcast(bounds)
-        pieces = counts.join(bounds, g, "inner").withColumn(
-            _B, F.size(F.filter("__bounds", lambda b: b <= F.col(_V)))
-        ).drop("__bounds")
-    else:
-        pieces = counts.withColumn(_B, F.lit(0))
-
-    # 3. global rank range of each distinct value
-    local = Window.partitionBy(*g, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = pieces.withColumn("__cum", F.sum(_N).over(local))
-    piece_sizes = pieces.groupBy(*g, _B).agg(F.sum(_N).alias("__piece"))
+    g = list(group_cols)
+    v = F.col(value_col).cast("double")
+    values = df.select(*g, v.alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
+
+    # 1-2. rows per (group, piece, value)
+    pieces = values.withColumn(_B, order_preserving_piece(F.col(_V), mantissa_bits))
+    counts = pieces.groupBy(*g, _B, _V).agg(F.count(F.lit(1)).alias(_N))
+
+    # 3. rank range of each distinct value within its piece, then across pieces
+    within = Window.partitionBy(*g, _B)
+    running = within.orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(
+        *g, _B, _V, _N, F.sum(_N).over(running).alias("__cum"), F.sum(_N).over(within).alias("__piece_rows")
+    )
+    per_piece = ranked.groupBy(*g, _B).agg(F.max("__piece_rows").alias("__piece_rows"))
     earlier = Window.partitionBy(*g).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
-    offsets = piece_sizes.select(
+    offsets = per_piece.select(
         *g,
         _B,
-        F.coalesce(F.sum("__piece").over(earlier), F.lit(0)).alias("__offset"),
-        F.sum("__piece").over(whole).alias("__total"),
+        F.coalesce(F.sum("__piece_rows").over(earlier), F.lit(0)).alias("__offset"),
+        F.sum("__piece_rows").over(Window.partitionBy(*g)).alias("__total"),
     )
-    ranked = ranked.join(offsets, [*g, _B], "inner").select(
+    spans = ranked.join(offsets, [*g, _B], "inner").select(
         *g,
         _V,
         (F.col("__offset") + F.col("__cum") - F.col(_N)).alias("__first"),
@@ -93,7 +107,7 @@ def exact_quantiles(
     )
 
     # 4. values at the two neighbouring ranks of each requested position
-    def covers(rank):
+    def covers(rank: Column) -> Column:
         return (F.col("__first") <= rank) & (rank <= F.col("__last"))
 
     cond = F.lit(False)
@@ -107,25 +121,18 @@ def exact_quantiles(
             F.max(F.when(covers(hi), F.col(_V))).alias(f"__hi_{name}"),
             F.max(h - lo).alias(f"__frac_{name}"),
         ]
-    picked = ranked.filter(cond)
-    if overall:
-        # a global aggregate, so empty input still gives its row of nulls
-        summary = picked.agg(*aggs)
-        g = []
-    else:
-        summary = picked.groupBy(*g).agg(*aggs)
+    picked = spans.filter(cond)
+    summary = picked.groupBy(*g).agg(*aggs) if g else picked.agg(*aggs)
     out = [
-        (
-            F.col(f"__lo_{n}") + F.col(f"__frac_{n}") * (F.col(f"__hi_{n}") - F.col(f"__lo_{n}"))
-        ).alias(n)
+        (F.col(f"__lo_{n}") + F.col(f"__frac_{n}") * (F.col(f"__hi_{n}") - F.col(f"__lo_{n}"))).alias(n)
         for n in names
     ]
     return summary.select(*g, *out)
 
 
-def iqr_fences(df: DataFrame, col: str, k: float = 3.0, buckets: int = 64) -> DataFrame:
+def iqr_fences(df: DataFrame, col: str, k: float = 3.0, mantissa_bits: int = 10) -> DataFrame:
     """One row: q1, q3, iqr, lower = q1 - k*iqr and upper = q3 + k*iqr of ``col``."""
-    q = exact_quantiles(df, col, [0.25, 0.75], names=["q1", "q3"], buckets=buckets)
+    q = exact_quantiles(df, col, [0.25, 0.75], names=["q1", "q3"], mantissa_bits=mantissa_bits)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "q1",

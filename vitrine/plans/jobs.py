@@ -218,25 +218,16 @@ def route_source_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- layers
-def _store_silver(spark: SparkSession, rows: DataFrame, audit: DataFrame, name: str) -> DataFrame:
-    lake = workspace(spark, f"silver-{name}")
-    rows.write.mode("overwrite").parquet(f"{lake}/silver/{name}")
-    stored = spark.read.parquet(f"{lake}/silver/{name}")
-    audit.write.mode("overwrite").parquet(f"{lake}/silver/_audit_{name}")
-    _null_profile(stored, name).write.mode("overwrite").parquet(f"{lake}/silver/_null_profile_{name}")
-    return stored
-
-
 def silver_clients(spark: SparkSession, root: str) -> DataFrame:
-    """Store the silver clients table (with its audit and null profile) and return it."""
-    raw = raw_clients(spark, root)
-    return _store_silver(spark, retail.silver_clients(raw), retail.client_audit(raw), "clients")
+    """Store the silver clients table (with quarantine, audit and null profile) and return it."""
+    silver, _, _ = retail.store_silver(spark, raw_clients(spark, root), workspace(spark, "silver-clients"), "clients")
+    return silver
 
 
 def silver_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Store the silver purchases table (with its audit and null profile) and return it."""
-    raw = raw_purchases(spark, root)
-    return _store_silver(spark, retail.silver_purchases(raw), retail.purchase_audit(raw), "achats")
+    """Store the silver purchases table (with quarantine, audit and null profile) and return it."""
+    silver, _, _ = retail.store_silver(spark, raw_purchases(spark, root), workspace(spark, "silver-achats"), "achats")
+    return silver
 
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -275,25 +275,48 @@ def run_bronze(spark: SparkSession, raw_clients: DataFrame, raw_purchases: DataF
     return parts[0].unionByName(parts[1])
 
 
+def store_silver(
+    spark: SparkSession, raw: DataFrame, lake: str, table: str, k: float = 3.0
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Annotate every landed line once, store it, and derive the silver table, quarantine and audit.
+
+    ``table`` is 'clients' or 'achats'.  The annotated lines (parsed cells, the
+    drop reason and the landed cells) are written once; the silver table, the
+    quarantine of dropped lines, the stage audit and the null profile are then
+    cheap reads of that stored table instead of recomputing the cleaning plan.
+    Returns (silver, quarantine, audit), each read back from storage.
+    """
+    if table == "clients":
+        reasons, cols, stages = client_reasons(raw, keep_landed=True), CLIENT_COLUMNS, CLIENT_STAGES
+    else:
+        reasons, cols, stages = purchase_reasons(raw, k, keep_landed=True), PURCHASE_COLUMNS, PURCHASE_STAGES
+    staged_path = f"{lake}/staged/{table}"
+    reasons.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    outputs = {
+        f"silver/{table}": staged.filter(F.col("reason").isNull()).select(*cols),
+        f"quarantine/{table}": staged.filter(F.col("reason").isNotNull()).select("reason", "__landed.*"),
+        f"silver/_audit_{table}": stage_audit(staged, stages),
+    }
+    for path, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{lake}/{path}")
+    silver = spark.read.parquet(f"{lake}/silver/{table}")
+    null_profile(silver, table).write.mode("overwrite").parquet(f"{lake}/silver/_null_profile_{table}")
+    return silver, spark.read.parquet(f"{lake}/quarantine/{table}"), spark.read.parquet(f"{lake}/silver/_audit_{table}")
+
+
 def run_silver(spark: SparkSession, bronze_clients: DataFrame, bronze_purchases: DataFrame, lake: str, k: float = 3.0) -> DataFrame:
-    """Clean and store both silver tables, their null profiles and quarantines; report rows removed."""
-    clients = silver_clients(bronze_clients)
-    purchases = silver_purchases(bronze_purchases, k)
-    clients.write.mode("overwrite").parquet(f"{lake}/silver/clients")
-    purchases.write.mode("overwrite").parquet(f"{lake}/silver/achats")
-    for name, rejects in (("clients", client_rejects(bronze_clients, True)), ("achats", purchase_rejects(bronze_purchases, k, True))):
-        rejects.select("reason", "__landed.*").write.mode("overwrite").parquet(f"{lake}/quarantine/{name}")
-    stored_c = spark.read.parquet(f"{lake}/silver/clients")
-    stored_p = spark.read.parquet(f"{lake}/silver/achats")
-    profile = null_profile(stored_c, "clients").unionByName(null_profile(stored_p, "achats"))
-    profile.write.mode("overwrite").parquet(f"{lake}/silver/_null_profile")
-    before = {"clients": bronze_clients, "achats": bronze_purchases}
-    after = {"clients": stored_c, "achats": stored_p}
-    b = _count_report(spark, before, "table_name").withColumnRenamed("rows", "rows_before")
-    a = _count_report(spark, after, "table_name").withColumnRenamed("rows", "rows_after")
-    return b.join(a, "table_name").select(
-        "table_name", "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
-    )
+    """Clean and store both silver tables, their quarantines, audits and null profiles; rows removed per table."""
+    parts = []
+    for table, raw in (("clients", bronze_clients), ("achats", bronze_purchases)):
+        _, _, audit = store_silver(spark, raw, lake, table, k)
+        parts.append(
+            audit.agg(
+                F.max(F.when(F.col("stage") == F.lit(CLIENT_STAGES[0][0] if table == "clients" else PURCHASE_STAGES[0][0]), F.col("rows_before"))).alias("rows_before"),
+                F.min("rows_after").alias("rows_after"),
+            ).select(F.lit(table).alias("table_name"), "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def run_gold(spark: SparkSession, clients: DataFrame, purchases: DataFrame, lake: str) -> DataFrame:
