@@ -39,5 +39,5 @@ def test_csv_export_round_trip(spark, tmp_path):
     path = write_csv(df, str(tmp_path / "out"))
     back = read_csv(spark, path, df.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
-    text = "".join(p.read_text() for p in (tmp_path / "out").glob("part-*.csv"))
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("**/part-*.csv"))
     assert "2026-01-01 10:00:00," in text and "2026-01-01 10:00:00.250000" in text

@@ -5,11 +5,15 @@ The folder holds one Parquet table per name (``raw_clients.parquet``,
 ``api_payloads.parquet``).  Read-only jobs return a lazy DataFrame; jobs that
 store tables write under a fresh folder of the session's workspace (see
 :func:`vitrine.session.workspace`) and return what they stored, read back.
+
+Gold and reporting jobs read the silver tables of their input, which are
+cleaned and stored once per distinct set of input files (:func:`stored_silver`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +24,7 @@ from vitrine.operators import metrics, modeling, reports
 from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
 from vitrine.operators.inference import infer_types
 from vitrine.operators.payloads import freshness_report as _freshness, payload_meta as _payload_meta, unpack_payloads as _unpack
-from vitrine.operators.quality import duplicate_counts, latest_write as _latest_write, null_profile as _null_profile
+from vitrine.operators.quality import duplicate_counts, latest_write as _latest_write
 from vitrine.operators.serving import (
     find_key,
     prepare_serving as _prepare,
@@ -32,7 +36,7 @@ from vitrine.operators.serving import (
 from vitrine.plans import retail
 from vitrine.session import workspace
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import read_csv, scan_report, write_csv
+from vitrine.sources.tables import read_csv, read_latest, scan_report, write_csv, write_version
 
 # Run parameters of the reporting and publishing jobs.
 LOAD_TIME = dt.datetime(2027, 1, 2, 2, 0, 0)
@@ -58,9 +62,39 @@ def raw_purchases(spark: SparkSession, root: str) -> DataFrame:
     return spread(read(spark, root, "raw_purchases"))
 
 
+def silver_lake(spark: SparkSession, root: str) -> str:
+    """Folder with the silver step's outputs for the inputs under ``root``, built once.
+
+    The silver step (silver tables, quarantine, stage audit, null profile) is
+    written under the session workspace in a folder keyed by a fingerprint of the
+    raw input files, so later jobs read the stored outputs instead of re-running
+    the cleaning plan, and changed input files get a new folder.
+    """
+    from vitrine.session import ensure_checkpoint_dir
+    from vitrine.sources import fs
+
+    inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("raw_clients", "raw_purchases")]
+    base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/silver-by-input"
+    key = fs.fingerprint(spark, inputs)
+    for folder in fs.list_dirs(spark, base):
+        if folder.startswith(key) and fs.exists(spark, f"{base}/{folder}/_COMPLETE"):
+            return f"{base}/{folder}"
+    lake = f"{base}/{key}-{uuid.uuid4().hex[:8]}"
+    retail.store_silver(spark, raw_clients(spark, root), lake, "clients")
+    retail.store_silver(spark, raw_purchases(spark, root), lake, "achats")
+    fs.touch(spark, f"{lake}/_COMPLETE")
+    return lake
+
+
+def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored silver clients and purchases of the inputs under ``root``."""
+    lake = silver_lake(spark, root)
+    return read_latest(spark, f"{lake}/silver/clients"), read_latest(spark, f"{lake}/silver/achats")
+
+
 def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight gold tables, planned lazily from the raw tables."""
-    return retail.build_gold(retail.silver_clients(raw_clients(spark, root)), retail.silver_purchases(raw_purchases(spark, root)))
+    """The eight gold tables, planned lazily over the stored silver tables."""
+    return retail.build_gold(*stored_silver(spark, root))
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
@@ -184,31 +218,26 @@ def clean_generic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Nulls per column of both silver tables."""
-    c = retail.silver_clients(raw_clients(spark, root))
-    p = retail.silver_purchases(raw_purchases(spark, root))
-    return _null_profile(c, "clients").unionByName(_null_profile(p, "achats"))
+    """Nulls per column of both silver tables, as stored by the silver step."""
+    lake = silver_lake(spark, root)
+    return read_latest(spark, f"{lake}/silver/_null_profile_clients").unionByName(
+        read_latest(spark, f"{lake}/silver/_null_profile_achats")
+    )
 
 
 def row_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Rows before and after each purchase cleaning stage."""
-    return retail.purchase_audit(raw_purchases(spark, root))
-
-
-def _quarantine(spark: SparkSession, rejects: DataFrame, label: str) -> DataFrame:
-    path = f"{workspace(spark, label)}/quarantine"
-    rejects.select("source_file", "line_no", "reason", "__landed").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("source_file", "line_no", "reason")
+    """Rows before and after each purchase cleaning stage, as stored by the silver step."""
+    return read_latest(spark, f"{silver_lake(spark, root)}/silver/_audit_achats")
 
 
 def purchase_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Dropped purchase lines with their reason; the landed lines go to a quarantine table."""
-    return _quarantine(spark, retail.purchase_rejects(raw_purchases(spark, root), keep_landed=True), "purchase-rejects")
+    """Dropped purchase lines with their reason, from the quarantine table of the silver step."""
+    return read_latest(spark, f"{silver_lake(spark, root)}/quarantine/achats").select("source_file", "line_no", "reason")
 
 
 def client_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Dropped client lines with their reason; the landed lines go to a quarantine table."""
-    return _quarantine(spark, retail.client_rejects(raw_clients(spark, root), keep_landed=True), "client-rejects")
+    """Dropped client lines with their reason, from the quarantine table of the silver step."""
+    return read_latest(spark, f"{silver_lake(spark, root)}/quarantine/clients").select("source_file", "line_no", "reason")
 
 
 def route_source_files(spark: SparkSession, root: str) -> DataFrame:
@@ -242,10 +271,8 @@ def run_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def run_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store the eight gold tables; rows per table."""
-    lake = workspace(spark, "gold")
-    clients = retail.silver_clients(raw_clients(spark, root))
-    purchases = retail.silver_purchases(raw_purchases(spark, root))
-    return retail.run_gold(spark, clients, purchases, lake)
+    clients, purchases = stored_silver(spark, root)
+    return retail.run_gold(spark, clients, purchases, workspace(spark, "gold"))
 
 
 def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
@@ -258,13 +285,11 @@ def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
 def publish_serving(spark: SparkSession, root: str) -> DataFrame:
     """Publish the gold tables to serving (upsert keyed, append the rest); one row per table."""
     lake = workspace(spark, "publish")
-    retail.run_gold(spark, retail.silver_clients(raw_clients(spark, root)), retail.silver_purchases(raw_purchases(spark, root)), lake).collect()
+    retail.run_gold(spark, *stored_silver(spark, root), lake).collect()
     tables, _ = retail.read_gold(spark, lake)
     store = _seeded_store(spark, root, lake)
     report = retail.publish(spark, tables, store, LOAD_TIME, "run-20270102T020000")
-    path = f"{lake}/_publish_report"
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(report, f"{lake}/_publish_report"))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -357,7 +382,7 @@ def quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.approx_quartiles(retail.silver_purchases(raw_purchases(spark, root)))
+    return metrics.approx_quartiles(stored_silver(spark, root)[1])
 
 
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:

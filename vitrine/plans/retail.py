@@ -28,7 +28,7 @@ from vitrine.operators.quantiles import iqr_fences
 from vitrine.operators.serving import prepare_serving, stamp_load_time
 from vitrine.sources import fs
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import write_tables
+from vitrine.sources.tables import read_latest, write_tables, write_version
 
 PURCHASE_COLUMNS = ["id_achat", "id_client", "date_achat", "montant", "produit"]
 CLIENT_COLUMNS = ["id_client", "nom", "email", "date_inscription", "pays"]
@@ -290,19 +290,16 @@ def store_silver(
         reasons, cols, stages = client_reasons(raw, keep_landed=True), CLIENT_COLUMNS, CLIENT_STAGES
     else:
         reasons, cols, stages = purchase_reasons(raw, k, keep_landed=True), PURCHASE_COLUMNS, PURCHASE_STAGES
-    staged_path = f"{lake}/staged/{table}"
-    reasons.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = spark.read.parquet(write_version(reasons, f"{lake}/staged/{table}"))
     outputs = {
         f"silver/{table}": staged.filter(F.col("reason").isNull()).select(*cols),
         f"quarantine/{table}": staged.filter(F.col("reason").isNotNull()).select("reason", "__landed.*"),
         f"silver/_audit_{table}": stage_audit(staged, stages),
     }
-    for path, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{lake}/{path}")
-    silver = spark.read.parquet(f"{lake}/silver/{table}")
-    null_profile(silver, table).write.mode("overwrite").parquet(f"{lake}/silver/_null_profile_{table}")
-    return silver, spark.read.parquet(f"{lake}/quarantine/{table}"), spark.read.parquet(f"{lake}/silver/_audit_{table}")
+    stored = {path: spark.read.parquet(write_version(df, f"{lake}/{path}")) for path, df in outputs.items()}
+    silver = stored[f"silver/{table}"]
+    write_version(null_profile(silver, table), f"{lake}/silver/_null_profile_{table}")
+    return silver, stored[f"quarantine/{table}"], stored[f"silver/_audit_{table}"]
 
 
 def run_silver(spark: SparkSession, bronze_clients: DataFrame, bronze_purchases: DataFrame, lake: str, k: float = 3.0) -> DataFrame:
@@ -323,19 +320,19 @@ def run_gold(spark: SparkSession, clients: DataFrame, purchases: DataFrame, lake
     """Build and store the eight gold tables; the fact is written once and the aggregates read it back."""
     root = f"{lake}/gold"
     dim_c = modeling.dim_client(clients)
-    write_tables({"dim_client": dim_c, "dim_date": modeling.dim_date(purchases)}, root)
-    stored_dim = spark.read.parquet(f"{root}/dim_client")
-    write_tables({"fact_purchases": modeling.fact_purchases(purchases, stored_dim)}, root)
-    fact = spark.read.parquet(f"{root}/fact_purchases")
-    write_tables(aggregates(fact), root)
-    stored = {name: spark.read.parquet(f"{root}/{name}") for name in GOLD_TABLES}
+    written = write_tables({"dim_client": dim_c, "dim_date": modeling.dim_date(purchases)}, root)
+    stored_dim = spark.read.parquet(written["dim_client"])
+    written.update(write_tables({"fact_purchases": modeling.fact_purchases(purchases, stored_dim)}, root))
+    fact = spark.read.parquet(written["fact_purchases"])
+    written.update(write_tables(aggregates(fact), root))
+    stored = {name: spark.read.parquet(written[name]) for name in GOLD_TABLES}
     return _count_report(spark, stored, "table_name")
 
 
 def read_gold(spark: SparkSession, lake: str) -> tuple[dict[str, DataFrame], list[str]]:
     from vitrine.sources.tables import open_tables
 
-    return open_tables(spark, f"{lake}/gold", GOLD_TABLES, suffix="")
+    return open_tables(spark, f"{lake}/gold", GOLD_TABLES, suffix="", versioned=True)
 
 
 def publish(
@@ -408,18 +405,18 @@ def full_refresh(
     if not done("bronze"):
         run_bronze(spark, raw_clients, raw_purchases, lake).collect()
         if finish("bronze"):
-            return spark.read.parquet(f"{lake}/bronze/achats").limit(0)
+            return read_latest(spark, f"{lake}/bronze/achats").limit(0)
     if not done("silver"):
-        run_silver(spark, spark.read.parquet(f"{lake}/bronze/clients"), spark.read.parquet(f"{lake}/bronze/achats"), lake).collect()
+        run_silver(spark, read_latest(spark, f"{lake}/bronze/clients"), read_latest(spark, f"{lake}/bronze/achats"), lake).collect()
         if finish("silver"):
-            return spark.read.parquet(f"{lake}/silver/achats").limit(0)
+            return read_latest(spark, f"{lake}/silver/achats").limit(0)
     if not done("gold"):
-        run_gold(spark, spark.read.parquet(f"{lake}/silver/clients"), spark.read.parquet(f"{lake}/silver/achats"), lake).collect()
+        run_gold(spark, read_latest(spark, f"{lake}/silver/clients"), read_latest(spark, f"{lake}/silver/achats"), lake).collect()
         if finish("gold"):
-            return spark.read.parquet(f"{lake}/gold/kpis")
+            return read_latest(spark, f"{lake}/gold/kpis")
     if not done("publish"):
         gold, _ = read_gold(spark, lake)
         run_id = "run-" + str(as_of).replace(" ", "T").replace(":", "")
         publish(spark, gold, store, as_of, run_id).collect()
         finish("publish")
-    return spark.read.parquet(f"{lake}/gold/kpis")
+    return read_latest(spark, f"{lake}/gold/kpis")

@@ -40,3 +40,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     fs, p = _fs(spark, src)
     jvm = spark.sparkContext._jvm
     return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, size, modification time), to detect changed input."""
+    import hashlib
+
+    digest = hashlib.sha1()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        digest.update(path.encode())
+        if not fs.exists(p):
+            digest.update(b"<missing>")
+            continue
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:20]

@@ -16,19 +16,56 @@ def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
 
 
+# Stored tables are versioned: each write goes to a new ``v=NNNNNN`` folder and
+# readers take the newest one whose write finished.  A new version replaces the
+# previous copy for every reader without deleting anything.
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    return sorted(int(d[2:]) for d in fs.list_dirs(spark, path) if d.startswith("v=") and d[2:].isdigit())
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of the table at ``path``, if any."""
+    for n in reversed(_versions(spark, path)):
+        folder = f"{path.rstrip('/')}/v={n:06d}"
+        if fs.is_complete(spark, folder):
+            return folder
+    return None
+
+
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", options: Mapping[str, str] | None = None) -> str:
+    """Write ``df`` as the next version of the table at ``path``; returns the version folder."""
+    spark = df.sparkSession
+    existing = _versions(spark, path)
+    folder = f"{path.rstrip('/')}/v={(existing[-1] + 1) if existing else 0:06d}"
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(folder)
+    return folder
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of the Parquet table at ``path``."""
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no finished version of {path}")
+    return spark.read.parquet(folder)
+
+
 def open_tables(
-    spark: SparkSession, root: str, names: Sequence[str], suffix: str = ".parquet"
+    spark: SparkSession, root: str, names: Sequence[str], suffix: str = ".parquet", versioned: bool = False
 ) -> tuple[dict[str, DataFrame], list[str]]:
     """Open each named table that exists; returns the open tables and the missing names.
 
     A missing table is skipped and reported; any other read failure raises.
+    With ``versioned`` the newest finished version of each table is opened.
     """
     found: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names:
         path = table_path(root, name, suffix)
-        if fs.exists(spark, path):
-            found[name] = spark.read.parquet(path)
+        folder = latest_version(spark, path) if versioned else (path if fs.exists(spark, path) else None)
+        if folder is not None:
+            found[name] = spark.read.parquet(folder)
         else:
             missing.append(name)
     return found, missing
@@ -52,13 +89,8 @@ def scan_report(spark: SparkSession, root: str, names: Sequence[str], suffix: st
 
 
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each table as Parquet under ``root``, replacing earlier versions; returns name -> path."""
-    written = {}
-    for name, df in tables.items():
-        path = table_path(root, name, "")
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+    """Write each table as a new version under ``root``; returns name -> version folder."""
+    return {name: write_version(df, table_path(root, name, "")) for name, df in tables.items()}
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -85,9 +117,11 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a header CSV dataset (a folder of part files), null as an empty field, overwriting."""
-    csv_ready(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return path
+    """Write a header CSV dataset (a folder of part files) as the next version at ``path``, null as empty.
+
+    Returns the version folder; :func:`latest_version` finds the newest export.
+    """
+    return write_version(csv_ready(df), path, "csv", CSV_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
