@@ -126,31 +126,31 @@ def monthly_trend(monthly: DataFrame) -> DataFrame:
 def kpi_summary(stored: DataFrame, fact: DataFrame) -> DataFrame:
     """Headline row: the newest stored KPI row, or figures recomputed from facts, plus unique customers.
 
-    Stored rows are ranked by load time, then revenue.  The recomputed mean is
-    sum / row count (0 without rows).  Everything is one-row aggregates joined as
-    scalar subqueries.
+    Stored rows are ranked by load time, then revenue; the newest one enters the
+    plan as a single struct-valued scalar subquery (null when nothing is stored).
+    The recomputed mean is sum / row count (0 without rows).
     """
     newest = stored.agg(
         F.max_by(
-            F.struct("total_revenue", "total_transactions", "avg_order_value"),
+            F.struct(
+                F.col("total_revenue").cast("double").alias("total_revenue"),
+                F.col("total_transactions").cast("bigint").alias("total_transactions"),
+                F.col("avg_order_value").cast("double").alias("avg_order_value"),
+            ),
             F.struct("_written_at", "total_revenue"),
-        ).alias("s"),
-        F.count(F.lit(1)).alias("n"),
-    )
+        ).alias("s")
+    ).select("s").scalar()
     recomputed = fact.agg(
         F.coalesce(F.sum("montant"), F.lit(0.0)).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_distinct("id_client").alias("unique_customers"),
-    ).withColumn(
-        "avg_order_value",
-        safe_ratio(F.col("total_revenue"), F.col("total_transactions"), F.lit(0.0)),
-    )
-    has_stored = newest.select(F.col("n") > 0).scalar()
-    pick = lambda name: F.when(has_stored, newest.select(F.col("s")[name]).scalar()).otherwise(F.col(name))
+    ).withColumn("__stored", newest)
+    mean = safe_ratio(F.col("total_revenue"), F.col("total_transactions"), F.lit(0.0))
+    stored_row = F.col("__stored").isNotNull()
     return recomputed.select(
-        pick("total_revenue").cast("double").alias("total_revenue"),
-        pick("total_transactions").cast("bigint").alias("total_transactions"),
-        pick("avg_order_value").cast("double").alias("avg_order_value"),
+        F.when(stored_row, F.col("__stored.total_revenue")).otherwise(F.col("total_revenue")).cast("double").alias("total_revenue"),
+        F.when(stored_row, F.col("__stored.total_transactions")).otherwise(F.col("total_transactions")).cast("bigint").alias("total_transactions"),
+        F.when(stored_row, F.col("__stored.avg_order_value")).otherwise(mean).cast("double").alias("avg_order_value"),
         F.col("unique_customers").cast("bigint"),
     )
 
