@@ -75,6 +75,8 @@ JOBS = {
     "served_duplicates": jobs.served_duplicates,
     "scan_tables": jobs.scan_tables,
     "infer_csv_types": jobs.infer_csv_types,
+    "late_lines_report": jobs.late_lines_report,
+    "quarantine_by_file": jobs.quarantine_by_file,
 }
 JSON_COLUMNS = {"rows_to_json": ("json",)}
 SQL = reference_sql()

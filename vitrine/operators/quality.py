@@ -63,3 +63,32 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def lateness_by_file(
+    lines: DataFrame, event_time: str, file_col: str = "source_file", late_days: int = 2
+) -> DataFrame:
+    """Per landed file: lines, dated lines, lines at least ``late_days`` after their event, worst lateness.
+
+    The file's drop date is the first ``YYYY-MM-DD`` in its name; lateness is the
+    number of days from the event's calendar date to the drop date.
+    """
+    stamp = F.regexp_extract(F.col(file_col), r"(\d{4}-\d{2}-\d{2})", 1)
+    drop = F.when(stamp != "", stamp.try_cast("date"))
+    days = F.datediff(F.col("__drop"), F.to_date(F.col(event_time)))
+    return (
+        lines.select(F.col(file_col), drop.alias("__drop"), F.col(event_time))
+        .groupBy(file_col)
+        .agg(
+            F.first("__drop").alias("drop_date"),
+            F.count(F.lit(1)).alias("lines"),
+            F.count(event_time).alias("dated_lines"),
+            F.count_if(days >= late_days).alias("late_lines"),
+            F.max(days).alias("max_days_late"),
+        )
+    )
+
+
+def reasons_by_file(rejects: DataFrame, file_col: str = "source_file", reason_col: str = "reason") -> DataFrame:
+    """Rejected lines per file and reason."""
+    return rejects.groupBy(file_col, reason_col).agg(F.count(F.lit(1)).alias("lines"))

@@ -24,7 +24,7 @@ from vitrine.operators import metrics, modeling, reports
 from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
 from vitrine.operators.inference import infer_types
 from vitrine.operators.payloads import freshness_report as _freshness, payload_meta as _payload_meta, unpack_payloads as _unpack
-from vitrine.operators.quality import duplicate_counts, latest_write as _latest_write
+from vitrine.operators.quality import duplicate_counts, lateness_by_file, latest_write as _latest_write, reasons_by_file
 from vitrine.operators.serving import (
     find_key,
     prepare_serving as _prepare,
@@ -240,6 +240,21 @@ def client_rejects(spark: SparkSession, root: str) -> DataFrame:
     return read_latest(spark, f"{silver_lake(spark, root)}/quarantine/clients").select("source_file", "line_no", "reason")
 
 
+def late_lines_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed purchase file: lines, dated lines, lines 2+ days after their purchase time, worst lateness."""
+    raw = raw_purchases(spark, root).select("source_file", parse_timestamp("date_achat").alias("date_achat"))
+    return lateness_by_file(raw, "date_achat")
+
+
+def quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected purchase and client lines per landed file and reason."""
+    lake = silver_lake(spark, root)
+    rejects = read_latest(spark, f"{lake}/quarantine/achats").select("source_file", "reason").unionByName(
+        read_latest(spark, f"{lake}/quarantine/clients").select("source_file", "reason")
+    )
+    return reasons_by_file(rejects)
+
+
 def route_source_files(spark: SparkSession, root: str) -> DataFrame:
     """The cleaner picked for each landed file from its name."""
     names = raw_clients(spark, root).select("source_file").unionByName(raw_purchases(spark, root).select("source_file")).distinct()
