@@ -1,6 +1,6 @@
 """Lenient parsers: text that does not match the expected form becomes null.
 
-Spark's own casts accept more than the data contract allows (one-digit hours,
+Spark's own casts accept more than these parsers allow (one-digit hours,
 a trailing zone, ``12d`` as a double, ``7.5`` truncated to a long), so each parser
 checks the text against a strict pattern first and only then casts.
 """
