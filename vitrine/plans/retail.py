@@ -107,12 +107,17 @@ def fence_counts(raw: DataFrame, k: float = 3.0) -> DataFrame:
 
 def purchase_stages(raw: DataFrame, k: float = 3.0, keep_landed: bool = False) -> DataFrame:
     """Parsed lines with ``reason``: 'missing', 'negative', 'outlier', or null when they pass."""
-    parsed = parse_purchases(raw, keep_landed)
+    return stages_of_parsed(parse_purchases(raw, keep_landed), k)
+
+
+def stages_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
+    """:func:`purchase_stages` for lines already parsed by :func:`parse_purchases`."""
     missing = (
         F.col("id_achat").isNull() | F.col("id_client").isNull() | F.col("date_achat").isNull() | F.col("montant").isNull()
     )
     negative = F.col("montant") < 0
-    bounds = purchase_fences(raw, k).select(F.struct("lower", "upper")).scalar()
+    complete = drop_missing(parsed, ["id_achat", "id_client", "date_achat", "montant"]).filter(F.col("montant") >= 0)
+    bounds = iqr_fences(complete, "montant", k).select(F.struct("lower", "upper")).scalar()
     inside = F.col("montant").between(F.col("__fences.lower"), F.col("__fences.upper"))
     reason = F.when(missing, "missing").when(negative, "negative").when(~F.coalesce(inside, F.lit(False)), "outlier")
     return parsed.withColumn("__fences", bounds).withColumn("reason", reason).drop("__fences")
@@ -136,13 +141,23 @@ def latest_purchases(kept: DataFrame) -> DataFrame:
 
 def silver_purchases(raw: DataFrame, k: float = 3.0) -> DataFrame:
     """Clean purchases, one row per purchase id."""
-    kept = purchase_stages(raw, k).filter(F.col("reason").isNull())
+    return silver_of_parsed(parse_purchases(raw), k)
+
+
+def silver_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
+    """:func:`silver_purchases` for lines already parsed by :func:`parse_purchases`."""
+    kept = stages_of_parsed(parsed, k).filter(F.col("reason").isNull())
     return latest_purchases(kept).select(*PURCHASE_COLUMNS)
 
 
 def purchase_reasons(raw: DataFrame, k: float = 3.0, keep_landed: bool = False) -> DataFrame:
     """Every landed line with the first rule that drops it (null when it reaches silver)."""
-    stages = purchase_stages(raw, k, keep_landed)
+    return reasons_of_parsed(parse_purchases(raw, keep_landed), k)
+
+
+def reasons_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
+    """:func:`purchase_reasons` for lines already parsed by :func:`parse_purchases`."""
+    stages = stages_of_parsed(parsed, k)
     winners = latest_purchases(stages.filter(F.col("reason").isNull())).select(*LINEAGE, F.lit(True).alias("__won"))
     joined = stages.join(winners, LINEAGE, "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("__won").isNull(), F.lit("superseded")))
@@ -198,7 +213,11 @@ def silver_clients(raw: DataFrame) -> DataFrame:
 
 def client_reasons(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
     """Every landed client line with 'missing_id', 'superseded' or null when it supplies its silver row."""
-    parsed = parse_clients(raw, keep_landed)
+    return client_reasons_of_parsed(parse_clients(raw, keep_landed))
+
+
+def client_reasons_of_parsed(parsed: DataFrame) -> DataFrame:
+    """:func:`client_reasons` for lines already parsed by :func:`parse_clients`."""
     with_id = parsed.filter(F.col("id_client").isNotNull())
     winners = keep_first(with_id, ["id_client"], client_order()).select(*LINEAGE, F.lit(True).alias("__won"))
     joined = parsed.join(winners, LINEAGE, "left")
@@ -286,10 +305,14 @@ def store_silver(
     cheap reads of that stored table instead of recomputing the cleaning plan.
     Returns (silver, quarantine, audit), each read back from storage.
     """
+    # The landed lines are read and parsed once into a stored table; the fences,
+    # the latest-version ranking and the drop reasons are then computed from it.
     if table == "clients":
-        reasons, cols, stages = client_reasons(raw, keep_landed=True), CLIENT_COLUMNS, CLIENT_STAGES
+        parsed = spark.read.parquet(write_version(parse_clients(raw, keep_landed=True), f"{lake}/parsed/{table}"))
+        reasons, cols, stages = client_reasons_of_parsed(parsed), CLIENT_COLUMNS, CLIENT_STAGES
     else:
-        reasons, cols, stages = purchase_reasons(raw, k, keep_landed=True), PURCHASE_COLUMNS, PURCHASE_STAGES
+        parsed = spark.read.parquet(write_version(parse_purchases(raw, keep_landed=True), f"{lake}/parsed/{table}"))
+        reasons, cols, stages = reasons_of_parsed(parsed, k), PURCHASE_COLUMNS, PURCHASE_STAGES
     staged = spark.read.parquet(write_version(reasons, f"{lake}/staged/{table}"))
     outputs = {
         f"silver/{table}": staged.filter(F.col("reason").isNull()).select(*cols),
