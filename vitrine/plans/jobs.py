@@ -22,6 +22,7 @@ from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.functions.text import COUNTRY_FIXES, NA_TOKENS, map_values, na_to_null, normalize_email, strip_text
 from vitrine.operators import metrics, modeling, reports
 from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
+from vitrine.operators.cleaning import drop_missing as _drop_missing, filter_non_negative as _non_negative
 from vitrine.operators.inference import infer_types
 from vitrine.operators.payloads import freshness_report as _freshness, payload_meta as _payload_meta, unpack_payloads as _unpack
 from vitrine.operators.quality import duplicate_counts, lateness_by_file, latest_write as _latest_write, reasons_by_file
@@ -155,9 +156,15 @@ def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- cleaning stages
+def parsed_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Landed purchase lines as parsed by the silver step (stored once per input)."""
+    parsed = read_latest(spark, f"{silver_lake(spark, root)}/parsed/achats")
+    return parsed.select("source_file", "line_no", "id_achat", "id_client", "date_achat", "montant", "produit")
+
+
 def drop_missing(spark: SparkSession, root: str) -> DataFrame:
     """Parsed purchase lines with ids, time and amount present."""
-    return retail.complete_purchases(raw_purchases(spark, root))
+    return _drop_missing(parsed_purchases(spark, root), ["id_achat", "id_client", "date_achat", "montant"])
 
 
 def drop_blank(spark: SparkSession, root: str) -> DataFrame:
@@ -167,17 +174,17 @@ def drop_blank(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_non_negative(spark: SparkSession, root: str) -> DataFrame:
     """Complete purchase lines with a non-negative amount."""
-    return retail.non_negative_purchases(raw_purchases(spark, root))
+    return _non_negative(drop_missing(spark, root), "montant")
 
 
 def outlier_fences(spark: SparkSession, root: str) -> DataFrame:
     """The 3-IQR amount fences and the lines below, inside and above them."""
-    return retail.fence_counts(raw_purchases(spark, root))
+    return retail.fence_counts_of(filter_non_negative(spark, root))
 
 
 def within_fences(spark: SparkSession, root: str) -> DataFrame:
     """Complete non-negative purchase lines inside the 3-IQR fences, before deduplication."""
-    return filter_iqr(retail.non_negative_purchases(raw_purchases(spark, root)), "montant")
+    return filter_iqr(filter_non_negative(spark, root), "montant")
 
 
 def distinct_purchase_lines(spark: SparkSession, root: str) -> DataFrame:

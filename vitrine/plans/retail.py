@@ -88,7 +88,11 @@ def purchase_fences(raw: DataFrame, k: float = 3.0) -> DataFrame:
 
 def fence_counts(raw: DataFrame, k: float = 3.0) -> DataFrame:
     """The fences with how many lines fall below, inside and above them."""
-    rows = non_negative_purchases(raw)
+    return fence_counts_of(non_negative_purchases(raw), k)
+
+
+def fence_counts_of(rows: DataFrame, k: float = 3.0) -> DataFrame:
+    """:func:`fence_counts` over complete, non-negative parsed lines."""
     fences = iqr_fences(rows, "montant", k).select(F.struct("q1", "q3", "iqr", "lower", "upper")).scalar()
     rows = rows.withColumn("__fences", fences)
     f = F.col("__fences")
