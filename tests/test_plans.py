@@ -38,7 +38,9 @@ def test_latest_version_is_cut_before_the_shuffle(spark, tables):
 
 
 LAZY_PLANS = {
-    "fact_purchases": lambda spark, root: jobs.fact(spark, root),
+    "fact_purchases": lambda spark, root: retail.build_gold(
+        retail.silver_clients(jobs.raw_clients(spark, root)), retail.silver_purchases(jobs.raw_purchases(spark, root))
+    )["fact_purchases"],
     "silver_clients": lambda spark, root: retail.silver_clients(jobs.raw_clients(spark, root)),
     "quartiles": lambda spark, root: jobs.quartiles(spark, root),
     "purchase_rejects": lambda spark, root: retail.purchase_rejects(jobs.raw_purchases(spark, root)),

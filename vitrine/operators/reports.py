@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitrine.functions.formatting import format_money, format_timestamp, safe_ratio
 from vitrine.functions.calendar import month_start
@@ -15,8 +16,20 @@ from vitrine.functions.calendar import month_start
 def filter_date_range(
     df: DataFrame, col: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:
-    """Keep rows whose calendar date lies in ``[start, end]``; a missing bound is open."""
-    d = F.to_date(col)
+    """Keep rows whose calendar date lies in ``[start, end]``; a missing bound is open.
+
+    On a timestamp column the bounds become ``ts >= start`` and ``ts < end + 1 day``
+    on the column itself, so Parquet scans can skip row groups outside the range.
+    """
+    field = df.schema[col].dataType
+    if isinstance(field, (T.TimestampNTZType, T.TimestampType)):
+        ts_type = "timestamp_ntz" if isinstance(field, T.TimestampNTZType) else "timestamp"
+        if start is not None:
+            df = df.filter(F.col(col) >= F.lit(start).cast("date").cast(ts_type))
+        if end is not None:
+            df = df.filter(F.col(col) < F.date_add(F.lit(end).cast("date"), 1).cast(ts_type))
+        return df
+    d = F.col(col) if isinstance(field, T.DateType) else F.to_date(col)
     if start is not None:
         df = df.filter(d >= F.lit(start).cast("date"))
     if end is not None:

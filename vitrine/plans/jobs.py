@@ -95,7 +95,7 @@ def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The eight gold tables, planned lazily over the stored silver tables."""
-    return retail.build_gold(*stored_silver(spark, root))
+    return retail.build_gold(*stored_silver(spark, root), clients_unique=True)
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +294,7 @@ def run_silver(spark: SparkSession, root: str) -> DataFrame:
 def run_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store the eight gold tables; rows per table."""
     clients, purchases = stored_silver(spark, root)
-    return retail.run_gold(spark, clients, purchases, workspace(spark, "gold"))
+    return retail.run_gold(spark, clients, purchases, workspace(spark, "gold"), clients_unique=True)
 
 
 def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
@@ -307,7 +307,7 @@ def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
 def publish_serving(spark: SparkSession, root: str) -> DataFrame:
     """Publish the gold tables to serving (upsert keyed, append the rest); one row per table."""
     lake = workspace(spark, "publish")
-    retail.run_gold(spark, *stored_silver(spark, root), lake).collect()
+    retail.run_gold(spark, *stored_silver(spark, root), lake, clients_unique=True).collect()
     tables, _ = retail.read_gold(spark, lake)
     store = _seeded_store(spark, root, lake)
     report = retail.publish(spark, tables, store, LOAD_TIME, "run-20270102T020000")

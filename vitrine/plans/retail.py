@@ -255,9 +255,14 @@ def clean_generic(df: DataFrame, data_cols: list[str]) -> DataFrame:
 
 
 # ---------------------------------------------------------------- gold
-def build_gold(clients: DataFrame, purchases: DataFrame) -> dict[str, DataFrame]:
-    """The eight gold tables from silver clients and purchases."""
-    dim_c = modeling.dim_client(clients)
+def build_gold(clients: DataFrame, purchases: DataFrame, clients_unique: bool = False) -> dict[str, DataFrame]:
+    """The eight gold tables from silver clients and purchases.
+
+    ``clients_unique`` says the clients already hold one row per id (as stored
+    silver does); the dimension then skips its deduplication window, and the fact
+    join reads only the id and country columns.
+    """
+    dim_c = clients.select(*modeling.DIM_CLIENT_COLUMNS) if clients_unique else modeling.dim_client(clients)
     fact = modeling.fact_purchases(purchases, dim_c)
     return {
         "dim_client": dim_c,
@@ -343,10 +348,12 @@ def run_silver(spark: SparkSession, bronze_clients: DataFrame, bronze_purchases:
     return parts[0].unionByName(parts[1])
 
 
-def run_gold(spark: SparkSession, clients: DataFrame, purchases: DataFrame, lake: str) -> DataFrame:
+def run_gold(
+    spark: SparkSession, clients: DataFrame, purchases: DataFrame, lake: str, clients_unique: bool = False
+) -> DataFrame:
     """Build and store the eight gold tables; the fact is written once and the aggregates read it back."""
     root = f"{lake}/gold"
-    dim_c = modeling.dim_client(clients)
+    dim_c = clients.select(*modeling.DIM_CLIENT_COLUMNS) if clients_unique else modeling.dim_client(clients)
     written = write_tables({"dim_client": dim_c, "dim_date": modeling.dim_date(purchases)}, root)
     stored_dim = spark.read.parquet(written["dim_client"])
     written.update(write_tables({"fact_purchases": modeling.fact_purchases(purchases, stored_dim)}, root))
@@ -438,7 +445,7 @@ def full_refresh(
         if finish("silver"):
             return read_latest(spark, f"{lake}/silver/achats").limit(0)
     if not done("gold"):
-        run_gold(spark, read_latest(spark, f"{lake}/silver/clients"), read_latest(spark, f"{lake}/silver/achats"), lake).collect()
+        run_gold(spark, read_latest(spark, f"{lake}/silver/clients"), read_latest(spark, f"{lake}/silver/achats"), lake, True).collect()
         if finish("gold"):
             return read_latest(spark, f"{lake}/gold/kpis")
     if not done("publish"):
