@@ -156,3 +156,13 @@ def test_routing(spark):
 def test_kpis_of_empty_fact(spark):
     empty = spark.createDataFrame([], "montant double")
     assert tuple(metrics.kpis(empty).collect()[0]) == (0.0, 0, 0.0)
+
+
+def test_generic_tables_are_routed_to_the_generic_cleaner(spark, tmp_path):
+    # made-up stock lines: a blank line and an exact repeat
+    raw = spark.createDataFrame(
+        [("a", "1", "f", 2), (None, None, "f", 3), ("a", "1", "f", 4), ("b", "NA", "f", 5)],
+        "item string, qty string, source_file string, line_no bigint",
+    )
+    stored = retail.clean_table(spark, raw, "stock.csv", str(tmp_path / "lake"))
+    assert sorted(tuple(r) for r in stored.collect()) == [("a", "1"), ("b", None)]

@@ -245,6 +245,12 @@ def cleaner_for(name: Column) -> Column:
     return F.when(lower.contains("client"), "clients").when(lower.contains("achat"), "achats").otherwise("generic")
 
 
+def cleaner_for_name(name: str) -> str:
+    """:func:`cleaner_for` for one table name."""
+    lower = name.lower()
+    return "clients" if "client" in lower else "achats" if "achat" in lower else "generic"
+
+
 def clean_generic(df: DataFrame, data_cols: list[str]) -> DataFrame:
     """Generic cleaner: NA tokens null, all-empty lines dropped, then exact repeats."""
     cells = nulls_from_tokens(df.select(*data_cols), data_cols)
@@ -322,6 +328,8 @@ def store_silver(
     else:
         parsed = spark.read.parquet(write_version(parse_purchases(raw, keep_landed=True), f"{lake}/parsed/{table}"))
         reasons, cols, stages = reasons_of_parsed(parsed, k), PURCHASE_COLUMNS, PURCHASE_STAGES
+    # only dropped lines keep their landed cells (for the quarantine)
+    reasons = reasons.withColumn("__landed", F.when(F.col("reason").isNotNull(), F.col("__landed")))
     staged = spark.read.parquet(write_version(reasons, f"{lake}/staged/{table}"))
     outputs = {
         f"silver/{table}": staged.filter(F.col("reason").isNull()).select(*cols),
@@ -334,16 +342,36 @@ def store_silver(
     return silver, stored[f"quarantine/{table}"], stored[f"silver/_audit_{table}"]
 
 
+def clean_table(spark: SparkSession, raw: DataFrame, name: str, lake: str, k: float = 3.0) -> DataFrame:
+    """Clean one landed table with the cleaner its name selects and store it; returns the stored table.
+
+    Client and purchase tables go through :func:`store_silver` (stored under the
+    cleaner's name); any other table gets the generic cleaner and its own null
+    profile, stored under ``name``.
+    """
+    kind = cleaner_for_name(name)
+    if kind != "generic":
+        silver, _, _ = store_silver(spark, raw, lake, kind, k)
+        return silver
+    data_cols = [c for c in raw.columns if c not in LINEAGE]
+    silver = spark.read.parquet(write_version(clean_generic(raw, data_cols), f"{lake}/silver/{name}"))
+    write_version(null_profile(silver, name), f"{lake}/silver/_null_profile_{name}")
+    return silver
+
+
 def run_silver(spark: SparkSession, bronze_clients: DataFrame, bronze_purchases: DataFrame, lake: str, k: float = 3.0) -> DataFrame:
-    """Clean and store both silver tables, their quarantines, audits and null profiles; rows removed per table."""
+    """Route each landed table to its cleaner by name, store the results; rows before, after and removed."""
     parts = []
-    for table, raw in (("clients", bronze_clients), ("achats", bronze_purchases)):
-        _, _, audit = store_silver(spark, raw, lake, table, k)
+    for name, raw in (("clients", bronze_clients), ("achats", bronze_purchases)):
+        stored = clean_table(spark, raw, name, lake, k)
+        before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
+        after = stored.agg(F.count(F.lit(1)).alias("rows_after"))
         parts.append(
-            audit.agg(
-                F.max(F.when(F.col("stage") == F.lit(CLIENT_STAGES[0][0] if table == "clients" else PURCHASE_STAGES[0][0]), F.col("rows_before"))).alias("rows_before"),
-                F.min("rows_after").alias("rows_after"),
-            ).select(F.lit(table).alias("table_name"), "rows_before", "rows_after", (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+            before.select(
+                F.lit(name).alias("table_name"),
+                F.col("rows_before").cast("bigint"),
+                after.select("rows_after").scalar().cast("bigint").alias("rows_after"),
+            ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
         )
     return parts[0].unionByName(parts[1])
 
