@@ -67,22 +67,25 @@ def exact_quantiles(
     group_cols: Sequence[str] = (),
     names: Sequence[str] | None = None,
     mantissa_bits: int = 10,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """One row per group (one row overall without groups) with the exact quantiles.
 
     Nulls and NaN are ignored.  A group without values gives no row when
     grouped and a row of nulls when not grouped.  ``names`` name the output
-    columns (``q_<p>`` by default).
+    columns (``q_<p>`` by default).  ``weight_col`` gives each row a whole
+    number of repeats (for inputs that are already value counts).
     """
     probs = list(probs)
     names = list(names) if names is not None else [f"q_{_suffix(p)}" for p in probs]
     g = list(group_cols)
     v = F.col(value_col).cast("double")
-    values = df.select(*g, v.alias(_V)).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    values = df.select(*g, v.alias(_V), weight.alias("__w")).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
 
     # 1-2. rows per (group, piece, value)
     pieces = values.withColumn(_B, order_preserving_piece(F.col(_V), mantissa_bits))
-    counts = pieces.groupBy(*g, _B, _V).agg(F.count(F.lit(1)).alias(_N))
+    counts = pieces.groupBy(*g, _B, _V).agg(F.sum("__w").alias(_N)).filter(F.col(_N) > 0)
 
     # 3. rank range of each distinct value within its piece, then across pieces
     within = Window.partitionBy(*g, _B)

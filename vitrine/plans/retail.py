@@ -114,6 +114,15 @@ def purchase_stages(raw: DataFrame, k: float = 3.0, keep_landed: bool = False) -
     return stages_of_parsed(parse_purchases(raw, keep_landed), k)
 
 
+def fences_of_counts(counts: DataFrame, k: float = 3.0) -> DataFrame:
+    """The IQR fences from (montant, lines) counts of complete, non-negative lines."""
+    from vitrine.operators.quantiles import exact_quantiles
+
+    q = exact_quantiles(counts, "montant", [0.25, 0.75], names=["q1", "q3"], weight_col="lines")
+    iqr = F.col("q3") - F.col("q1")
+    return q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower"), (F.col("q3") + F.lit(k) * iqr).alias("upper"))
+
+
 def stages_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
     """:func:`purchase_stages` for lines already parsed by :func:`parse_purchases`."""
     missing = (
