@@ -77,6 +77,7 @@ JOBS = {
     "infer_csv_types": jobs.infer_csv_types,
     "late_lines_report": jobs.late_lines_report,
     "quarantine_by_file": jobs.quarantine_by_file,
+    "served_dim_client_drift": jobs.served_dim_client_drift,
 }
 JSON_COLUMNS = {"rows_to_json": ("json",)}
 SQL = reference_sql()

@@ -204,3 +204,30 @@ def rows_to_json(df: DataFrame, key: str = KEY) -> DataFrame:
             fields.append(F.col(f.name))
     body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return df.select(F.col(key), body.alias("json"))
+
+
+def field_drift(target: DataFrame, batch: DataFrame, key: str = KEY, compare: Sequence[str] | None = None) -> DataFrame:
+    """(key, field, served, incoming) for every compared field whose value an upsert of ``batch`` would change.
+
+    Only keys present on both sides are compared; nulls equal only nulls.  Values
+    are shown as text.
+    """
+    b = last_per_key(batch.filter(F.col(key).isNotNull()), key)
+    cols = list(compare) if compare else [c for c in b.columns if c not in (key, WRITTEN_AT) and c in target.columns]
+    t = target.select(F.col(key).alias("__k"), *(F.col(c).alias(f"__t_{c}") for c in cols))
+    n = b.select(F.col(key).alias("__k"), *(F.col(c).alias(f"__b_{c}") for c in cols))
+    changes = F.array(
+        *(
+            F.when(
+                ~F.col(f"__t_{c}").eqNullSafe(F.col(f"__b_{c}")),
+                F.struct(
+                    F.lit(c).alias("field"),
+                    F.col(f"__t_{c}").cast("string").alias("served"),
+                    F.col(f"__b_{c}").cast("string").alias("incoming"),
+                ),
+            )
+            for c in cols
+        )
+    )
+    joined = t.join(n, "__k", "inner").select(F.col("__k").alias(key), F.filter(changes, lambda x: x.isNotNull()).alias("__c"))
+    return joined.select(key, F.inline("__c"))

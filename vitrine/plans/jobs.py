@@ -33,6 +33,7 @@ from vitrine.operators.serving import (
     rows_to_json as _rows_to_json,
     stamp_load_time,
     upsert_summary as _upsert_summary,
+    field_drift,
 )
 from vitrine.plans import retail
 from vitrine.session import workspace
@@ -526,6 +527,11 @@ def upsert_summary(spark: SparkSession, root: str) -> DataFrame:
     return _upsert_summary(read(spark, root, "served_dim_client"), _client_batch(spark, root))
 
 
+def served_dim_client_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Client ids whose served row differs from the current client dimension, one row per changed field."""
+    return field_drift(read(spark, root, "served_dim_client"), _client_batch(spark, root))
+
+
 def append_kpis(spark: SparkSession, root: str) -> DataFrame:
     """This run's KPI row appended to the unkeyed serving collection."""
     lake = workspace(spark, "append")
