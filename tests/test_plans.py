@@ -108,3 +108,17 @@ def test_approximate_results_within_bounds(spark, tables):
         m = len(values)
         v = medians[prod]
         assert sum(1 for a in values if a < v) <= 0.51 * m and sum(1 for a in values if a <= v) >= 0.49 * m
+
+
+def test_parsers_run_once_and_small_scans_are_spread(spark, tables):
+    from vitrine.functions.parsing import NUMBER_PATTERN
+    from vitrine.operators.cleaning import evaluate_once, spread
+
+    raw = jobs.read(spark, tables("sf0.001"), "raw_purchases")
+    assert raw.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
+    assert spread(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    kept = retail.non_negative_purchases(raw)
+    text = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in text
+    once = evaluate_once(raw.select(F.col("montant").rlike(NUMBER_PATTERN).alias("ok"))).filter("ok")
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1

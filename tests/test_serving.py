@@ -85,3 +85,12 @@ def test_freshness_lags(spark):
     df = spark.createDataFrame(rows, "payload_id bigint, endpoint string, requested_at timestamp_ntz, body string")
     got = {r["endpoint"]: (r["server_lag_s"], r["client_lag_s"]) for r in freshness_report(df, dt.datetime(2027, 1, 1, 12, 1, 0)).collect()}
     assert got == {"/kpis": (1.5, 60.0), "/empty": (None, None)}
+
+
+def test_field_drift_lists_changed_fields_only(spark):
+    target = spark.createDataFrame([(1, "x", "p"), (2, "y", None), (3, "z", "r")], "_id bigint, a string, b string")
+    batch = spark.createDataFrame([(1, "x", "p"), (2, "y", "q"), (3, None, "r"), (4, "new", "s")], "_id bigint, a string, b string")
+    from vitrine.operators.serving import field_drift
+
+    got = sorted(tuple(r) for r in field_drift(target, batch).collect())
+    assert got == [(2, "b", None, "q"), (3, "a", "z", None)]
