@@ -194,28 +194,16 @@ def distinct_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_per_purchase(spark: SparkSession, root: str) -> DataFrame:
-    """Newest line per purchase id (an undated line counts as newest)."""
-    raw = raw_purchases(spark, root)
-    rows = raw.select(
-        parse_id("id_achat").alias("id_achat"),
-        parse_timestamp("date_achat").alias("date_achat"),
-        parse_number("montant").alias("montant"),
-        "source_file",
-        "line_no",
-    ).filter(F.col("id_achat").isNotNull())
+    """Newest line per purchase id (an undated line counts as newest), from the stored parsed lines."""
+    rows = parsed_purchases(spark, root).select("id_achat", "date_achat", "montant", "source_file", "line_no")
     order = [F.col("date_achat").desc_nulls_first(), F.col("source_file").desc(), F.col("line_no").desc()]
-    return keep_first(rows, ["id_achat"], order)
+    return keep_first(rows.filter(F.col("id_achat").isNotNull()), ["id_achat"], order)
 
 
 def first_per_client(spark: SparkSession, root: str) -> DataFrame:
-    """First line per client id in ascending sign-up order, undated last."""
-    raw = raw_clients(spark, root)
-    rows = raw.select(
-        parse_id("id_client").alias("id_client"),
-        parse_timestamp("date_inscription").alias("date_inscription"),
-        "source_file",
-        "line_no",
-    ).filter(F.col("id_client").isNotNull())
+    """First line per client id in ascending sign-up order, undated last, from the stored parsed lines."""
+    parsed = read_latest(spark, f"{silver_lake(spark, root)}/parsed/clients")
+    rows = parsed.select("id_client", "date_inscription", "source_file", "line_no").filter(F.col("id_client").isNotNull())
     order = [F.col("date_inscription").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc()]
     return keep_first(rows, ["id_client"], order)
 
