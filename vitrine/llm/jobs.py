@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.llm import byte_pairs
+from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.near_duplicates import near_duplicate_classes
 
 
@@ -14,3 +17,18 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity of 0.8 or more."""
     return near_duplicate_classes(_read(spark, folder, "documents"), "doc_id", "text", shingle_words=4, threshold=0.8)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of all documents with the same text stays."""
+    return exact_duplicates(_read(spark, folder, "documents"), "doc_id", "text")
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode every document: token counts and digests of the ids and of the decoded text."""
+    definition = byte_pairs.read_definition(tokenizer)
+    encoded = byte_pairs.encode(_read(spark, folder, "documents").select("doc_id", "text"), "text", definition)
+    digests = encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
+    return byte_pairs.decode(digests, definition).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    )

@@ -102,14 +102,15 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.n
         words = word_hashes(data, starts, ends)
         runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
         for i in range(size):
-            runs = mix(runs + words[i : i + len(runs)]) if i else words[: len(runs)].copy()
+            runs = mix(runs) + words[i : i + len(runs)]
+        runs = mix(runs)
         for lo, hi in zip(first_word[:-1], first_word[1:], strict=True):
             if hi - lo >= size:
                 yield np.unique(runs[lo : hi - size + 1])
             elif hi > lo:
-                short = words[lo : lo + 1]
-                for i in range(lo + 1, hi):
-                    short = mix(short + words[i : i + 1])
+                short = np.zeros(1, np.uint64)
+                for i in range(lo, hi):
+                    short = mix(short) + words[i : i + 1]
                 yield mix(short + _U(hi - lo))
             else:
                 yield np.zeros(0, np.uint64)
