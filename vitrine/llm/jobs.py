@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_pairs
+from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.near_duplicates import near_duplicate_classes
 
@@ -32,3 +32,17 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = N
     return byte_pairs.decode(digests, definition).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def _chosen(spare: int, parts: int) -> Column:
+    """Rows whose CRC-32 of the id as text leaves ``spare`` when divided by ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == spare
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of them; the rest are held out."""
+    docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
+    network = toxicity.learn(docs, labels.filter(~_chosen(1, 3)), "doc_id", "text", "toxic")
+    return toxicity.score(docs, "doc_id", "text", network).select(
+        "doc_id", _chosen(1, 3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
