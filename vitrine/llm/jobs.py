@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.near_duplicates import near_duplicate_classes
+from vitrine.llm.personal_data import STRICT, find_personal_data
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -46,3 +47,15 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, "doc_id", "text", network).select(
         "doc_id", _chosen(1, 3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts of the strict kinds, their digest, and all spans as text."""
+
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = find_personal_data(_read(spark, folder, "documents"), "doc_id", "text")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in STRICT]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
