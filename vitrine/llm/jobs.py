@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.near_duplicates import near_duplicate_classes
+from vitrine.llm.page_text import main_text
 from vitrine.llm.personal_data import STRICT, find_personal_data
 
 
@@ -59,3 +60,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in STRICT]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text(_read(spark, folder, "pages"), "page_id", "url", "html")
