@@ -66,7 +66,7 @@ def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (2, "", 0.1), (2, " \n", 0.1), (None, "a b", 0.2), (3, "word " * 50_000, 0.3)], "doc_id long, text string, score double")
     labels = spark.createDataFrame([(1, None), (None, 1), (2, 1), (2, 0)], "doc_id long, toxic int")
     network = toxicity.learn(docs, labels, "doc_id", "text", "toxic")
-    rows = toxicity.score(docs, "doc_id", "text", network).collect()
+    rows = toxicity.score(docs, "text", network).collect()
     assert [r.doc_id for r in rows] == [1, 2, 2, None, 3]
     assert [r.score for r in rows[:3]] == [0, 0, 0] and all(0 <= r.score <= 1 for r in rows)
-    assert toxicity.score(docs.limit(0), "doc_id", "text", network).count() == 0
+    assert toxicity.score(docs.limit(0), "text", network).count() == 0

@@ -45,7 +45,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of them; the rest are held out."""
     docs, labels = _read(spark, folder, "documents"), _read(spark, folder, "labels")
     network = toxicity.learn(docs, labels.filter(~_chosen(1, 3)), "doc_id", "text", "toxic")
-    return toxicity.score(docs, "doc_id", "text", network).select(
+    return toxicity.score(docs.select("doc_id", "text"), "text", network).select(
         "doc_id", _chosen(1, 3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 

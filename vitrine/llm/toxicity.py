@@ -263,13 +263,17 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     return train(rows["text"].tolist(), rows["label"].tolist())
 
 
-def score(docs: DataFrame, id_column: str, text_column: str, network: Network) -> DataFrame:
-    """``score`` from 0 to 1 for every row, from all windows of its whole text; null and blank texts get 0."""
+def score(docs: DataFrame, text_column: str, network: Network, score_column: str = "score") -> DataFrame:
+    """Add a score from 0 to 1 to every row, from all windows of its whole text; null and blank texts get 0.
+
+    A column with the name of the score is replaced.
+    """
     model = docs.sparkSession.sparkContext.broadcast(network)
-    rows = docs.select(F.col(id_column), F.col(text_column).cast("string").alias("text"))
+    rows = docs.drop(score_column)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column(1)))], [id_column, "score"])
+            scores = pa.array(model.value.score(batch.column(text_column)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score_column])
 
-    return rows.mapInArrow(task, rows.select(id_column, F.lit(0.0).alias("score")).schema)
+    return rows.mapInArrow(task, rows.withColumn(score_column, F.lit(0.0)).schema)

@@ -114,3 +114,13 @@ def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[np.n
                 yield mix(short + _U(hi - lo))
             else:
                 yield np.zeros(0, np.uint64)
+
+
+def fingerprints(words: np.ndarray, size: int) -> np.ndarray:
+    """Running Karp-Rabin fingerprints of every ``size`` successive word hashes."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _power_tables(len(words))
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[: len(words)], out=total[1:])
+    return (total[size:] - total[:-size]) * down[: len(words) - size + 1]
