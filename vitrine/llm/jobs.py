@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.exact_duplicates import exact_duplicates
+from vitrine.llm.language_model import score_texts
 from vitrine.llm.near_duplicates import near_duplicate_classes
 from vitrine.llm.page_text import main_text
 from vitrine.llm.personal_data import STRICT, find_personal_data
@@ -65,3 +66,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text(_read(spark, folder, "pages"), "page_id", "url", "html")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from nine tenths of them; the rest are held out."""
+    return score_texts(_read(spark, folder, "documents"), "doc_id", "text", ~_chosen(0, 10))
