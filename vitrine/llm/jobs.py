@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.language_model import score_texts
+from vitrine.llm.line_duplicates import duplicate_lines
 from vitrine.llm.near_duplicates import near_duplicate_classes
 from vitrine.llm.page_text import main_text
 from vitrine.llm.personal_data import STRICT, find_personal_data
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document, learned from nine tenths of them; the rest are held out."""
     return score_texts(_read(spark, folder, "documents"), "doc_id", "text", ~_chosen(0, 10))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of similar lines over all documents, and which line of each group stays."""
+    return duplicate_lines(_read(spark, folder, "documents"), "doc_id", "text")
