@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import byte_pairs, toxicity
+from vitrine.llm.contamination import contaminated
 from vitrine.llm.exact_duplicates import exact_duplicates
 from vitrine.llm.language_model import score_texts
 from vitrine.llm.line_duplicates import duplicate_lines
@@ -77,3 +78,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of similar lines over all documents, and which line of each group stays."""
     return duplicate_lines(_read(spark, folder, "documents"), "doc_id", "text")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold at least half of the words of a benchmark item in shared passages."""
+    docs, items = _read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "benchmark")
+    return contaminated(docs, items, "text", "text", 0.5).filter("contaminated").select("doc_id", "contaminated")
