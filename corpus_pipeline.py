@@ -6,7 +6,7 @@ other tables.  All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import byte_pairs, toxicity
@@ -31,18 +31,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text: of its documents the one with the largest id."""
-    kept = exact_duplicates(docs, "doc_id", "text").filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
-    kept = stored(kept.distinct(), "kept-texts")
-    hashed = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = (F.col("_sha") == F.col("kept_sha")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["_sha"]).select(docs.columns)
+    copies = exact_duplicates(docs, "doc_id", "text").filter("group_size > 1")
+    repeated = stored(copies.select(_short_digest(F.col("text_sha256")).alias("digest"), "keep_id").distinct(), "repeated-texts")
+    marked = docs.withColumn("_digest", _short_digest(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    single = marked.join(repeated, F.col("_digest") == F.col("digest"), "left_anti")
+    stays = (F.col("_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    best = marked.join(repeated, stays, "left_semi").dropDuplicates(["_digest", "text"])
+    return single.union(best).select(docs.columns)
+
+
+def _short_digest(sha256: Column) -> Column:
+    """The first 60 bits of a hexadecimal digest, a narrow key for joins."""
+    return F.conv(F.substring(sha256, 1, 15), 16, 10).cast("long")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     groups = near_duplicate_classes(docs, "doc_id", "text", shingle_words=5, threshold=0.8)
-    kept = stored(groups.filter("kept").select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select(docs.columns)
+    groups = stored(groups.select("doc_id", "kept"), "near-decisions")
+    dropped = groups.filter("NOT kept").join(groups.filter("kept"), "doc_id", "left_anti").select("doc_id").distinct()
+    return docs.join(stored(dropped, "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

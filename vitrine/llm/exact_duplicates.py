@@ -23,13 +23,13 @@ def exact_duplicates(docs: DataFrame, id_column: str, text_column: str, digest:
     Returns the id column, ``keep_id``, ``group_size`` (rows with that text), ``kept`` and
     ``text_sha256``.  Null counts as the empty text.  Rows that repeat both id and text all
     count in ``group_size`` and are all marked as kept; rows without an id are kept only where
-    their whole group has none.  Other columns are ignored.  ``digest`` replaces the SHA-256 of
-    the column ``text`` as the key that texts are compared under.
+    their whole group has none.  Other columns are ignored.  ``digest`` replaces the 64-bit
+    hash of the column ``text`` as the key that texts are compared under.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
     sha = F.sha2("text", 256)
-    rows = rows.select("id", "text", sha.alias("sha"), (sha if digest is None else digest).alias("digest"))
+    rows = rows.select("id", "text", sha.alias("sha"), (F.xxhash64("text") if digest is None else digest).alias("digest"))
 
     repeated = stored(rows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"), "repeated-digests")
     salt = F.pmod(F.xxhash64("id"), F.lit(SALTS))
