@@ -23,7 +23,7 @@ from vitrine.llm.words import mix, text_blocks, word_hashes, word_spans
 WINDOW = 32
 STEP = 16
 #: Bounds of the sample that the classifier learns from.
-SAMPLE_TEXTS = 6000
+SAMPLE_TEXTS = 4000
 SAMPLE_CHARS = 20_000
 
 _BITS = 20
@@ -206,7 +206,7 @@ def train(texts: list[str], toxic: list[int], passes: int = 10, steps: int = 12,
     for i, text in enumerate(texts):
         data = np.frombuffer(text.encode(), np.uint8)
         words, runs, first_run, _ = _slots(data, np.array([0, len(data)]))
-        slots.append((words, runs, first_run))
+        slots.append((words.astype(np.int32), runs.astype(np.int32), first_run.astype(np.int32)))
         for kind, found in enumerate((words, runs)):
             counts[kind, fold[i], int(toxic[i]), np.unique(found)] += 1
 
