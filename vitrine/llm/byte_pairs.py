@@ -30,7 +30,7 @@ _WORDS = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+"
 )
 #: Encoded words that a worker remembers, and the longest of them.
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 _LONGEST = 64
 #: Key of a token in the prefix table, whose other keys are bytes.
 END = -1
@@ -89,7 +89,7 @@ class MergeAutomaton:
         """Whether ``token`` can be read in the state that follows ``after``."""
         found = self.arcs.get((after, token))
         if found is None:
-            if len(self.arcs) > 4 * _REMEMBERED:
+            if len(self.arcs) > _REMEMBERED:
                 self.arcs.clear()
             found = self.arcs[after, token] = self._trace(after, token)
         return found
