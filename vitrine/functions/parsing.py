@@ -41,13 +41,22 @@ def parse_number(c: Column | str) -> Column:
 def parse_id(c: Column | str) -> Column:
     """64-bit integer from numeric text whose exact value is whole ('7' and '7.0' give 7)."""
     s = strip_text(_col(c))
-    exact = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
-    # plain integer text takes the cheap path; fractions and exponents go through decimal
+    # plain integer text takes the cheap path; fractions and exponents are judged by their digits
     return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).otherwise(
-        F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+        F.when(s.rlike(NUMBER_PATTERN) & _is_whole(s), s.try_cast("decimal(38,0)").try_cast("bigint"))
     )
 
 
+def _is_whole(number: Column) -> Column:
+    """Whether the exact value of decimal text is whole, however many digits it has."""
+    digits = F.regexp_extract(number, r"^[+-]?(\d*)", 1)
+    fraction = F.regexp_replace(F.regexp_extract(number, r"\.(\d*)", 1), "0+$", "")
+    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    leading = F.regexp_replace(digits, "0+$", "")
+    shift = F.when(fraction == "", exponent + F.length(digits) - F.length(leading)).otherwise(exponent - F.length(fraction))
+    return (shift >= 0) | ((leading == "") & (fraction == ""))
+
+
 def is_integer_literal(c: Column | str) -> Column:
     """True when the stripped text is a signed integer literal that fits in 64 bits."""
     s = strip_text(c)

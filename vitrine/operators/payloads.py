@@ -20,6 +20,7 @@ from vitrine.functions.formatting import seconds_between
 from vitrine.functions.parsing import parse_timestamp
 from vitrine.functions.text import strip_text
 
+_STRICT = {"allowSingleQuotes": "false"}
 _OBJECT = "struct<data: array<string>, latest_written_at: string, api_time: string>"
 
 
@@ -35,8 +36,10 @@ def _shape(body: Column) -> tuple[Column, Column, Column]:
 def parse_body(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``ok``, ``elements`` (raw JSON texts), ``latest_written_at`` and ``api_time``."""
     is_list, is_object, trimmed = _shape(F.col(body))
-    as_list = F.when(is_list, F.from_json(trimmed, "array<string>"))
-    as_object = F.when(is_object, F.from_json(trimmed, _OBJECT))
+    # The parser ignores text after a value; inside a list the same text is an error or a second element.
+    alone = F.size(F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<string>", _STRICT)) == 1
+    as_list = F.when(is_list & alone, F.from_json(trimmed, "array<string>", _STRICT))
+    as_object = F.when(is_object & alone, F.from_json(trimmed, _OBJECT, _STRICT))
     elements = F.coalesce(as_list, as_object["data"])
     return (
         df.withColumn("__obj", as_object)
