@@ -78,6 +78,9 @@ JOBS = {
     "late_lines_report": jobs.late_lines_report,
     "quarantine_by_file": jobs.quarantine_by_file,
     "served_dim_client_drift": jobs.served_dim_client_drift,
+    "customer_value": jobs.customer_value,
+    "cohort_retention": jobs.cohort_retention,
+    "products_bought_together": jobs.products_bought_together,
 }
 JSON_COLUMNS = {"rows_to_json": ("json",)}
 SQL = reference_sql()

@@ -56,6 +56,11 @@ def fact_purchases(purchases: DataFrame, dim: DataFrame) -> DataFrame:
     return enriched.withColumn("date", F.to_date("date_achat")).select(*FACT_COLUMNS)
 
 
+def dated_purchases(purchases: DataFrame) -> DataFrame:
+    """Each purchase with its calendar date, for figures that need no client."""
+    return purchases.withColumn("date", F.to_date("date_achat"))
+
+
 def orphans(fact: DataFrame, dim: DataFrame, key: str = "id_client") -> DataFrame:
     """Fact rows whose key matches no dimension row (an anti join)."""
     return fact.join(dim.select(key), key, "left_anti")

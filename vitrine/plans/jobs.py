@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.functions.text import COUNTRY_FIXES, NA_TOKENS, map_values, na_to_null, normalize_email, strip_text
-from vitrine.operators import metrics, modeling, reports
+from vitrine.operators import customers, metrics, modeling, reports
 from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
 from vitrine.operators.cleaning import drop_missing as _drop_missing, filter_non_negative as _non_negative
 from vitrine.operators.inference import infer_types
@@ -45,6 +45,8 @@ LOAD_TIME = dt.datetime(2027, 1, 2, 2, 0, 0)
 FRESHNESS_AS_OF = dt.datetime(2027, 1, 6, 0, 0, 0)
 TREND_START = dt.date(2026, 11, 1)
 TREND_END = dt.date(2026, 11, 30)
+#: Version of the cleaning rules; raise it when they change, so that stored results are built anew.
+CLEANING_RULES = 2
 SCAN_NAMES = ["raw_clients", "raw_purchases", "served_dim_client", "served_kpis", "api_payloads", "stock"]
 COUNTRY_ROW = "pays string, revenue double, transactions bigint"
 MONTH_ROW = "year_month string, revenue double, revenue_prev double, pct_change double"
@@ -77,7 +79,7 @@ def silver_lake(spark: SparkSession, root: str) -> str:
 
     inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("raw_clients", "raw_purchases")]
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/silver-by-input"
-    key = fs.fingerprint(spark, inputs)
+    key = f"rules-{CLEANING_RULES}-{fs.fingerprint(spark, inputs)}"
     for folder in fs.list_dirs(spark, base):
         if folder.startswith(key) and fs.exists(spark, f"{base}/{folder}/_COMPLETE"):
             return f"{base}/{folder}"
@@ -103,6 +105,11 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
     return gold(spark, root)["fact_purchases"]
 
 
+def sales(spark: SparkSession, root: str) -> DataFrame:
+    """Clean purchases with their calendar date, without the client join of the fact table."""
+    return modeling.dated_purchases(stored_silver(spark, root)[1])
+
+
 # ---------------------------------------------------------------- cell parsing
 def scan_na_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Purchase cells with the standard missing-value tokens turned into null."""
@@ -304,9 +311,18 @@ def publish_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze, silver, gold and publish in order; the run's KPI row."""
+    """Bronze, silver, gold and publish in order; the run's KPI row.
+
+    The lake folder belongs to the input files, so a run that stopped is resumed when it is started again.
+    """
+    from vitrine.session import ensure_checkpoint_dir
+    from vitrine.sources import fs
+
+    names = ("raw_clients", "raw_purchases", "served_dim_client", "served_kpis")
+    key = fs.fingerprint(spark, [f"{root.rstrip('/')}/{name}.parquet" for name in names])
+    lake = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/refresh-rules-{CLEANING_RULES}-{key}"
     served = {"served_dim_client": read(spark, root, "served_dim_client"), "served_kpis": read(spark, root, "served_kpis")}
-    return retail.full_refresh(spark, raw_clients(spark, root), raw_purchases(spark, root), workspace(spark, "refresh"), LOAD_TIME, served)
+    return retail.full_refresh(spark, raw_clients(spark, root), raw_purchases(spark, root), lake, LOAD_TIME, served)
 
 
 def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -383,13 +399,13 @@ def monthly_growth_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_growth_by_product(spark: SparkSession, root: str) -> DataFrame:
-    f = fact(spark, root).filter(F.col("produit").isNotNull())
+    f = sales(spark, root).filter(F.col("produit").isNotNull())
     return metrics.monthly_growth(metrics.monthly_revenue(f, group_cols=["produit"]), ["produit"])
 
 
 def quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact amount quartiles per product."""
-    return metrics.quartiles_by(fact(spark, root), "produit")
+    return metrics.quartiles_by(sales(spark, root), "produit")
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -401,21 +417,37 @@ def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_median_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.approx_median_by(fact(spark, root), "produit")
+    return metrics.approx_median_by(sales(spark, root), "produit")
+
+
+# ---------------------------------------------------------------- customers
+def customer_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each client is worth: purchases, revenue, recency and favourite product."""
+    return customers.customer_value(dim_client(spark, root), stored_silver(spark, root)[1], LOAD_TIME.date())
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many clients of each sign-up month buy in each month before or after it."""
+    return customers.cohort_retention(dim_client(spark, root), stored_silver(spark, root)[1])
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same clients buy."""
+    return customers.products_bought_together(stored_silver(spark, root)[1])
 
 
 # ---------------------------------------------------------------- dashboard
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.kpi_summary(read(spark, root, "served_kpis"), fact(spark, root))
+    return reports.kpi_summary(read(spark, root, "served_kpis"), sales(spark, root))
 
 
 def kpi_display(spark: SparkSession, root: str) -> DataFrame:
     stored = read(spark, root, "served_kpis")
-    return reports.kpi_display(reports.kpi_summary(stored, fact(spark, root)), stored)
+    return reports.kpi_display(reports.kpi_summary(stored, sales(spark, root)), stored)
 
 
 def daily_trend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_trend(fact(spark, root), TREND_START, TREND_END)
+    return reports.daily_trend(sales(spark, root), TREND_START, TREND_END)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -440,8 +472,7 @@ def default_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
-    g = gold(spark, root)
-    return reports.date_bounds(g["agg_daily"], g["fact_purchases"])
+    return reports.date_bounds(gold(spark, root)["agg_daily"], sales(spark, root))
 
 
 def distinct_values(spark: SparkSession, root: str) -> DataFrame:
@@ -521,11 +552,11 @@ def served_dim_client_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """This run's KPI row appended to the unkeyed serving collection."""
-    lake = workspace(spark, "append")
-    store = _seeded_store(spark, root, lake)
+    """The unkeyed serving collection with this run's KPI row; only that row is written."""
+    store = ServingStore(spark, f"{workspace(spark, 'append')}/serving")
     batch, _ = _prepare(kpis(spark, root))
-    return store.append("served_kpis", stamp_load_time(batch, LOAD_TIME), batch_id="run-20270102T020000").drop("batch")
+    added = store.append("served_kpis", stamp_load_time(batch, LOAD_TIME), batch_id="run-20270102T020000")
+    return read(spark, root, "served_kpis").unionByName(added, allowMissingColumns=True)
 
 
 def read_served(spark: SparkSession, root: str) -> DataFrame:

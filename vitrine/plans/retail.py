@@ -243,10 +243,6 @@ def client_rejects(raw: DataFrame, keep_landed: bool = False) -> DataFrame:
     return client_reasons(raw, keep_landed).filter(F.col("reason").isNotNull()).select(*cols)
 
 
-def client_audit(raw: DataFrame) -> DataFrame:
-    return stage_audit(client_reasons(raw), CLIENT_STAGES)
-
-
 # ---------------------------------------------------------------- routing
 def cleaner_for(name: Column) -> Column:
     """'clients' if the lower-cased name contains 'client', else 'achats' if 'achat', else 'generic'."""
@@ -283,18 +279,23 @@ def build_gold(clients: DataFrame, purchases: DataFrame, clients_unique: bool =
         "dim_client": dim_c,
         "dim_date": modeling.dim_date(purchases),
         "fact_purchases": fact,
-        **aggregates(fact),
+        **aggregates(fact, modeling.dated_purchases(purchases)),
     }
 
 
-def aggregates(fact: DataFrame) -> dict[str, DataFrame]:
-    """The five aggregates derived from the fact table."""
+def aggregates(fact: DataFrame, sales: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five aggregates of the purchases.
+
+    Only the revenue by country needs the fact table with its client join; ``sales``, the dated
+    purchases, serves the others where the fact table is not stored.
+    """
+    sales = fact if sales is None else sales
     return {
-        "agg_daily": metrics.agg_daily(fact),
-        "agg_monthly": metrics.agg_monthly(fact),
+        "agg_daily": metrics.agg_daily(sales),
+        "agg_monthly": metrics.agg_monthly(sales),
         "revenue_by_country": metrics.revenue_by_country(fact),
-        "stats_by_product": metrics.stats_by_product(fact),
-        "kpis": metrics.kpis(fact),
+        "stats_by_product": metrics.stats_by_product(sales),
+        "kpis": metrics.kpis(sales),
     }
 
 
@@ -416,11 +417,14 @@ def publish(
     """Load gold tables into serving: upsert keyed ones, append the rest, stamp ``_written_at``.
 
     Appends are written under ``run_id``, so publishing the same run again
-    replaces its own batch instead of adding it twice.
+    replaces its own batch instead of adding it twice.  A gold table that is not
+    in ``gold`` is skipped and reported with the mode 'missing'.
     """
     rows = []
     for name in GOLD_TABLES:
         if name not in gold:
+            skipped = [(f"served_{name}", None, "missing", 0)]
+            rows.append(spark.createDataFrame(skipped, "collection string, key_column string, mode string, rows_written bigint"))
             continue
         prepared, key = prepare_serving(gold[name])
         collection = f"served_{name}"
@@ -452,13 +456,15 @@ def full_refresh(
 ) -> DataFrame:
     """Run bronze, silver, gold and publish in order, skipping layers a previous attempt finished.
 
-    Each finished layer leaves a marker under ``<lake>/_layers``; a restarted run
-    resumes after the last marker.  Publishing uses a run id derived from
-    ``as_of``, so unkeyed collections get this run's rows once.  ``served`` seeds
+    A run is named by its ``as_of``.  Each layer it finishes leaves a marker under
+    ``<lake>/_layers/<run>``; the same run started again resumes after its last
+    marker, and a run with a later ``as_of`` works on the new input from the start.
+    Unkeyed collections get the rows of each run once.  ``served`` seeds
     empty serving collections (name -> rows).  ``stop_after`` ends the run after
     the named layer (to exercise restarts).  Returns this run's KPI row.
     """
-    marks = f"{lake}/_layers"
+    run_id = "run-" + str(as_of).replace(" ", "T").replace(":", "")
+    marks = f"{lake}/_layers/{run_id}"
     store = ServingStore(spark, f"{lake}/serving")
     for name, rows in (served or {}).items():
         if name == "served_dim_client":
@@ -487,7 +493,6 @@ def full_refresh(
             return read_latest(spark, f"{lake}/gold/kpis")
     if not done("publish"):
         gold, _ = read_gold(spark, lake)
-        run_id = "run-" + str(as_of).replace(" ", "T").replace(":", "")
         publish(spark, gold, store, as_of, run_id).collect()
         finish("publish")
     return read_latest(spark, f"{lake}/gold/kpis")
