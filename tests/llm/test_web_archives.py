@@ -1,6 +1,6 @@
 """Derived archive records of made-up responses."""
 
-from vitrine.llm.web_archives import derived_records, digest
+from vitrine.llm.web_archives import derived_records, digest, visible_text
 
 BODY = "<html><head><title>T</title></head><body><p>Fish &amp; <b>chips</b><p>two<script>x</script></body></html>".encode()
 
@@ -20,3 +20,9 @@ def test_records_refer_to_their_source(spark):
     assert bytes(got["<urn:uuid:3>", "conversion"].block).decode() == "café"
     assert b"payload-digest-matches: false" in bytes(got["<urn:uuid:3>", "metadata"].block)
     assert derived_records(sources.limit(0)).count() == 0
+
+
+def test_head_without_its_tags():
+    assert visible_text('<html><head><meta charset="utf-8"><title>T</title><style>p{}</style><body><p>Fish</p>') == "Fish"
+    assert visible_text("<html><head><title>T</title><p>Fish</p><p>two") == "Fish\ntwo"
+    assert visible_text("<!DOCTYPE html><title>T</title><p>Fish</p>") == "Fish"

@@ -23,7 +23,8 @@ RECORD_SCHEMA = (
     "record_id string, warc_type string, refers_to string, target_uri string, warc_date string, content_type string,"
     " content_length long, block_digest string, source_payload_digest string, headers string, block binary"
 )
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
+# The tags of <head> may be left out, so the parts of it that hold text are named instead.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|noframes|template|title)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _INLINE = re.compile(r"</?(?:a|abbr|b|bdi|bdo|cite|code|em|font|i|kbd|mark|q|s|small|span|strong|sub|sup|u|var|wbr)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"""<[a-zA-Z/!?](?:[^>"']|"[^"]*+"|'[^']*+')*+>|<[a-zA-Z/!?][^>]*+(?:>|\Z)""")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.IGNORECASE)
