@@ -54,7 +54,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that do not hold a benchmark item, in whatever order of its passages."""
+    """Keep documents that do not hold a benchmark item or a long part of one, in whatever order of its passages."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return contaminated(docs, items, "text", "text", ITEM_SHARE).filter("NOT contaminated").select(docs.columns)
 

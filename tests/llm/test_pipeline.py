@@ -65,3 +65,11 @@ def test_pipeline_keeps_clean_documents_once(spark, tables):
     assert not out["text"].fillna("").duplicated().any()
     assert out["round_trip"].all() and np.array_equal(out["n_tokens"], out["token_ids"].map(len) // 4)
     assert [c for c in docs.columns if c not in out.columns] == []
+
+
+def test_a_long_passage_of_a_longer_item_is_contamination(spark):
+    # Made-up words; the second text shares only a short run with the item.
+    words = [f"w{i}" for i in range(1000)]
+    docs = spark.createDataFrame([(1, " ".join(["x", *words[300:700], "y"])), (2, " ".join(["x", *words[:20], "y"]))], "doc_id long, text string")
+    items = spark.createDataFrame([(" ".join(words),)], "text string")
+    assert {r.doc_id for r in contaminated(docs, items, "text", "text", 0.5).filter("contaminated").collect()} == {1}

@@ -22,6 +22,8 @@ from vitrine.llm.words import fingerprints, text_blocks, word_hashes, word_spans
 
 #: Shortest tile, in words.
 MATCH_WORDS = 5
+#: Words of one item under tiles that show contamination however long the item is.
+PASSAGE_WORDS = 50
 #: Items that are sent to the tasks at once, and the characters that they may have together.
 ITEM_BLOCK = 10_000
 BLOCK_CHARS = 8_000_000
@@ -45,13 +47,17 @@ class Items:
 
     def coverage(self, words: np.ndarray) -> dict[int, float]:
         """Per item that shares a run with a text, the share of its words under tiles."""
+        return {item: count / len(self.words[item]) for item, count in self.tiled(words).items()}
+
+    def tiled(self, words: np.ndarray) -> dict[int, int]:
+        """Per item that shares a run with a text, the number of its words under tiles."""
         runs = fingerprints(words, MATCH_WORDS)
         first, last = np.searchsorted(self.runs, runs, "left"), np.searchsorted(self.runs, runs, "right")
         seeds = defaultdict(lambda: defaultdict(list))
         for i in np.flatnonzero(last > first):
             for k in range(first[i], last[i]):
                 seeds[int(self.item[k])][int(i - self.place[k])].append(int(self.place[k]))
-        return {item: covered(diagonals) / len(self.words[item]) for item, diagonals in seeds.items()}
+        return {item: covered(diagonals) for item, diagonals in seeds.items()}
 
 
 def covered(diagonals: dict[int, list[int]]) -> int:
@@ -90,7 +96,8 @@ def covered(diagonals: dict[int, list[int]]) -> int:
 def contaminated(docs: DataFrame, items: DataFrame, text_column: str, item_column: str, threshold: float) -> DataFrame:
     """The rows of ``docs`` with a boolean ``contaminated`` added (a column of that name is replaced).
 
-    A text is contaminated when tiles cover at least ``threshold`` of the words of some item.
+    A text is contaminated when tiles cover at least ``threshold`` of the words of some item, or
+    PASSAGE_WORDS of them, so that a long passage of a much longer item counts too.
     Items with fewer than MATCH_WORDS words cannot be told from chance and match nothing, like
     null and empty texts.
     """
@@ -115,8 +122,8 @@ def _marked(docs: DataFrame, texts: list[str], text_column: str, threshold: floa
                 words = word_hashes(data, starts, ends)
                 shared = np.isin(fingerprints(words, MATCH_WORDS), items.value.runs)
                 for i in np.unique(np.searchsorted(first_word, np.flatnonzero(shared), "right") - 1):
-                    shares = items.value.coverage(words[first_word[i] : first_word[i + 1]])
-                    hits[row + i] |= max(shares.values(), default=0) >= threshold
+                    tiled = items.value.tiled(words[first_word[i] : first_word[i + 1]])
+                    hits[row + i] |= any(n >= PASSAGE_WORDS or n / len(items.value.words[item]) >= threshold for item, n in tiled.items())
             yield batch.set_column(batch.schema.get_field_index("contaminated"), "contaminated", pa.array(hits))
 
     return docs.mapInArrow(task, docs.schema)

@@ -81,6 +81,6 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that hold at least half of the words of a benchmark item in shared passages."""
+    """The documents that share half of the words of a benchmark item, or a long passage, with it."""
     docs, items = _read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "benchmark")
     return contaminated(docs, items, "text", "text", 0.5).filter("contaminated").select("doc_id", "contaminated")
