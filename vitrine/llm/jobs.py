@@ -13,6 +13,16 @@ from vitrine.llm.line_duplicates import duplicate_lines
 from vitrine.llm.near_duplicates import near_duplicate_classes
 from vitrine.llm.page_text import main_text
 from vitrine.llm.personal_data import STRICT, find_personal_data
+from vitrine.llm.url_rules import host_word_rules, judge_urls, site_rules
+
+#: Whole sites and parts of them whose verdict is settled; the longest that fits a URL counts.
+SITE_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -84,3 +94,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share half of the words of a benchmark item, or a long passage, with it."""
     docs, items = _read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "benchmark")
     return contaminated(docs, items, "text", "text", 0.5).filter("contaminated").select("doc_id", "contaminated")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by its URL: settled sites first, then unwanted words in host names."""
+    rules = site_rules(spark, SITE_RULES).unionByName(host_word_rules(spark))
+    pages = _read(spark, folder, "pages").select("page_id", "url")
+    return judge_urls(pages, "url", rules).select("page_id", "host", "path", "rule", "verdict")
