@@ -29,11 +29,22 @@ def test_cells_and_line_numbers_across_splits(spark, tmp_path):
     assert all(v == (str(n - 1), f"p{n - 1}") for n, v in b_rows.items())
 
 
+def test_line_breaks_extra_cells_and_files_of_one_name(spark, tmp_path):
+    for store, text in (("s 1", 'id_achat,produit\r\n1,"two\nlines",more,""\r\n2,x\r\n'), ("s2", 'id_achat,produit\n3,"open\n4,y\n')):
+        (tmp_path / store).mkdir()
+        (tmp_path / store / "achats.csv").write_bytes(text.encode())
+    rows = read_landed_csv(spark, str(tmp_path), ["id_achat", "produit"]).orderBy("id_achat").collect()
+    assert [(r.id_achat, r.produit, r.extra_cells, r.line_no) for r in rows] == [
+        ("1", "two\nlines", ["more", ""], 2), ("2", "x", None, 3), ("3", "open\n4,y\n", None, 2),
+    ]
+    assert len({r.source_file for r in rows}) == 2 and all(r.source_file.endswith("/achats.csv") for r in rows)
+
+
 def test_csv_export_round_trip(spark, tmp_path):
     import datetime as dt
 
     df = spark.createDataFrame(
-        [(1, "a, \"b\"", dt.datetime(2026, 1, 1, 10, 0, 0), None, 1.5), (2, "", dt.datetime(2026, 1, 1, 10, 0, 0, 250000), "x", None)],
+        [(1, "a, \"b\"\r\nc\nd", dt.datetime(2026, 1, 1, 10, 0, 0), None, 1.5), (2, "", dt.datetime(2026, 1, 1, 10, 0, 0, 250000), "x", None)],
         "id bigint, txt string, ts timestamp_ntz, opt string, v double",
     )
     path = write_csv(df, str(tmp_path / "out"))

@@ -12,6 +12,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without its scheme and host, encoded as in a URI."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toUri().getRawPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))

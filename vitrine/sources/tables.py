@@ -130,5 +130,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     # An unquoted empty field is null; a quoted empty field ("") is the empty text.
     options["nullValue"] = "\u0000"
     options["emptyValue"] = ""
+    # exported texts may hold line breaks
+    options["multiLine"] = "true"
     options["timestampNTZFormat"] = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
     return spark.read.options(**options).schema(schema).csv(path)
