@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import is_integer_literal, parse_number, parse_timestamp
-from vitrine.functions.text import NA_TOKENS, na_to_null
+from vitrine.functions.text import NA_TOKENS, na_to_null, strip_text
 
 
 def infer_types(df: DataFrame, table_name: str, cols: Sequence[str], tokens: Iterable[str] = NA_TOKENS) -> DataFrame:
@@ -43,3 +43,11 @@ def infer_types(df: DataFrame, table_name: str, cols: Sequence[str], tokens: Ite
         )
         rows.append(F.struct(F.lit(c).alias("column_name"), kind.alias("inferred_type")))
     return counts.select(F.inline(F.array(*rows))).select(F.lit(table_name).alias("table_name"), "column_name", "inferred_type")
+
+
+def apply_type(cell: Column, inferred_type: str) -> Column:
+    """A text cell as a value of the type that :func:`infer_types` gave its column."""
+    if inferred_type == "bigint":
+        return strip_text(cell).cast("bigint")
+    parsers = {"double": parse_number, "timestamp": parse_timestamp}
+    return parsers[inferred_type](cell) if inferred_type in parsers else cell

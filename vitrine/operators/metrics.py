@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import month_label
 from vitrine.functions.formatting import safe_ratio
+from vitrine.functions.money import exact_mean, exact_sum
 from vitrine.operators.quantiles import exact_quantiles
 
 
 def kpis(fact: DataFrame, amount: str = "montant") -> DataFrame:
     """One row: total revenue (0 when empty), row count and mean amount (0 when empty)."""
     return fact.agg(
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_revenue"),
+        F.coalesce(exact_sum(amount), F.lit(0.0)).alias("total_revenue"),
         F.count(F.lit(1)).alias("total_transactions"),
-        F.when(F.count(F.lit(1)) == 0, F.lit(0.0)).otherwise(F.avg(amount)).alias("avg_order_value"),
+        F.when(F.count(F.lit(1)) == 0, F.lit(0.0)).otherwise(exact_mean(amount)).alias("avg_order_value"),
     )
 
 
@@ -33,8 +34,8 @@ def agg_daily(fact: DataFrame, date: str = "date", key: str = "id_achat", amount
         .groupBy(date)
         .agg(
             F.count(key).alias("transactions"),
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"),
-            F.avg(amount).alias("avg_ticket"),
+            F.coalesce(exact_sum(amount), F.lit(0.0)).alias("revenue"),
+            exact_mean(amount).alias("avg_ticket"),
         )
     )
 
@@ -47,7 +48,7 @@ def monthly_revenue(
     return (
         fact.filter(F.col(ts).isNotNull())
         .groupBy(*g, month_label(ts).alias("year_month"))
-        .agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"))
+        .agg(F.coalesce(exact_sum(amount), F.lit(0.0)).alias("revenue"))
     )
 
 
@@ -81,7 +82,7 @@ def revenue_by_country(fact: DataFrame, country: str = "pays", amount: str = "mo
     return (
         fact.filter(F.col(country).isNotNull())
         .groupBy(country)
-        .agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
+        .agg(F.coalesce(exact_sum(amount), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("transactions"))
     )
 
 
@@ -92,8 +93,8 @@ def stats_by_product(
     rows = fact.filter(F.col(product).isNotNull())
     basic = rows.groupBy(product).agg(
         F.count(F.lit(1)).alias("count"),
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("revenue"),
-        F.avg(amount).alias("mean"),
+        F.coalesce(exact_sum(amount), F.lit(0.0)).alias("revenue"),
+        exact_mean(amount).alias("mean"),
         F.stddev_samp(amount).alias("std"),
     )
     medians = exact_quantiles(rows, amount, [0.5], [product], names=["median"], mantissa_bits=mantissa_bits)

@@ -3,8 +3,8 @@
 The folder holds one Parquet table per name (``raw_clients.parquet``,
 ``raw_purchases.parquet``, ``served_dim_client.parquet``, ``served_kpis.parquet``,
 ``api_payloads.parquet``).  Read-only jobs return a lazy DataFrame; jobs that
-store tables write under a fresh folder of the session's workspace (see
-:func:`vitrine.session.workspace`) and return what they stored, read back.
+store tables write under a folder of the session's checkpoint folder (see
+:func:`vitrine.session.job_folder`) and return what they stored, read back.
 
 Gold and reporting jobs read the silver tables of their input, which are
 cleaned and stored once per distinct set of input files (:func:`stored_silver`).
@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.money import exact_sum
 from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.functions.text import COUNTRY_FIXES, NA_TOKENS, map_values, na_to_null, normalize_email, strip_text
 from vitrine.operators import customers, metrics, modeling, reports
@@ -36,9 +38,10 @@ from vitrine.operators.serving import (
     field_drift,
 )
 from vitrine.plans import retail
-from vitrine.session import workspace
+from vitrine.session import ensure_checkpoint_dir, job_folder, workspace
+from vitrine.sources import fs
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import read_csv, read_latest, scan_report, write_csv, write_version
+from vitrine.sources.tables import read_csv, read_latest, scan_report, side_by_side, write_csv, write_version
 
 # Run parameters of the reporting and publishing jobs.
 LOAD_TIME = dt.datetime(2027, 1, 2, 2, 0, 0)
@@ -46,7 +49,7 @@ FRESHNESS_AS_OF = dt.datetime(2027, 1, 6, 0, 0, 0)
 TREND_START = dt.date(2026, 11, 1)
 TREND_END = dt.date(2026, 11, 30)
 #: Version of the cleaning rules; raise it when they change, so that stored results are built anew.
-CLEANING_RULES = 2
+CLEANING_RULES = 3
 SCAN_NAMES = ["raw_clients", "raw_purchases", "served_dim_client", "served_kpis", "api_payloads", "stock"]
 COUNTRY_ROW = "pays string, revenue double, transactions bigint"
 MONTH_ROW = "year_month string, revenue double, revenue_prev double, pct_change double"
@@ -66,34 +69,35 @@ def raw_purchases(spark: SparkSession, root: str) -> DataFrame:
     return spread(read(spark, root, "raw_purchases"))
 
 
-def silver_lake(spark: SparkSession, root: str) -> str:
-    """Folder with the silver step's outputs for the inputs under ``root``, built once.
+def silver_lake(spark: SparkSession, root: str, table: str) -> str:
+    """Folder with the silver step's outputs for one input table ('clients' or 'achats') under ``root``, built once.
 
-    The silver step (silver tables, quarantine, stage audit, null profile) is
+    The silver step (silver table, quarantine, stage audit, null profile) is
     written under the session workspace in a folder keyed by a fingerprint of the
     raw input files, so later jobs read the stored outputs instead of re-running
     the cleaning plan, and changed input files get a new folder.
     """
-    from vitrine.session import ensure_checkpoint_dir
-    from vitrine.sources import fs
-
-    inputs = [f"{root.rstrip('/')}/{name}.parquet" for name in ("raw_clients", "raw_purchases")]
+    raw, name = (raw_clients, "raw_clients") if table == "clients" else (raw_purchases, "raw_purchases")
     base = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/silver-by-input"
-    key = f"rules-{CLEANING_RULES}-{fs.fingerprint(spark, inputs)}"
+    key = f"{table}-rules-{CLEANING_RULES}-{fs.fingerprint(spark, [f'{root.rstrip("/")}/{name}.parquet'])}"
     for folder in fs.list_dirs(spark, base):
         if folder.startswith(key) and fs.exists(spark, f"{base}/{folder}/_COMPLETE"):
             return f"{base}/{folder}"
     lake = f"{base}/{key}-{uuid.uuid4().hex[:8]}"
-    retail.store_silver(spark, raw_clients(spark, root), lake, "clients")
-    retail.store_silver(spark, raw_purchases(spark, root), lake, "achats")
+    retail.store_silver(spark, raw(spark, root), lake, table)
     fs.touch(spark, f"{lake}/_COMPLETE")
     return lake
 
 
+def silver(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The stored silver clients ('clients') or purchases ('achats') of the inputs under ``root``."""
+    return read_latest(spark, f"{silver_lake(spark, root, table)}/silver/{table}")
+
+
 def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The stored silver clients and purchases of the inputs under ``root``."""
-    lake = silver_lake(spark, root)
-    return read_latest(spark, f"{lake}/silver/clients"), read_latest(spark, f"{lake}/silver/achats")
+    clients, purchases = side_by_side([partial(silver, spark, root, table) for table in ("clients", "achats")])
+    return clients, purchases
 
 
 def gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -107,7 +111,7 @@ def fact(spark: SparkSession, root: str) -> DataFrame:
 
 def sales(spark: SparkSession, root: str) -> DataFrame:
     """Clean purchases with their calendar date, without the client join of the fact table."""
-    return modeling.dated_purchases(stored_silver(spark, root)[1])
+    return modeling.dated_purchases(silver(spark, root, "achats"))
 
 
 # ---------------------------------------------------------------- cell parsing
@@ -166,7 +170,7 @@ def infer_csv_types(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning stages
 def parsed_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Landed purchase lines as parsed by the silver step (stored once per input)."""
-    parsed = read_latest(spark, f"{silver_lake(spark, root)}/parsed/achats")
+    parsed = read_latest(spark, f"{silver_lake(spark, root, 'achats')}/parsed/achats")
     return parsed.select("source_file", "line_no", "id_achat", "id_client", "date_achat", "montant", "produit")
 
 
@@ -209,7 +213,7 @@ def latest_per_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def first_per_client(spark: SparkSession, root: str) -> DataFrame:
     """First line per client id in ascending sign-up order, undated last, from the stored parsed lines."""
-    parsed = read_latest(spark, f"{silver_lake(spark, root)}/parsed/clients")
+    parsed = read_latest(spark, f"{silver_lake(spark, root, 'clients')}/parsed/clients")
     rows = parsed.select("id_client", "date_inscription", "source_file", "line_no").filter(F.col("id_client").isNotNull())
     order = [F.col("date_inscription").asc_nulls_last(), F.col("source_file").asc(), F.col("line_no").asc()]
     return keep_first(rows, ["id_client"], order)
@@ -222,25 +226,24 @@ def clean_generic(spark: SparkSession, root: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nulls per column of both silver tables, as stored by the silver step."""
-    lake = silver_lake(spark, root)
-    return read_latest(spark, f"{lake}/silver/_null_profile_clients").unionByName(
-        read_latest(spark, f"{lake}/silver/_null_profile_achats")
-    )
+    stored_silver(spark, root)
+    profiles = [read_latest(spark, f"{silver_lake(spark, root, t)}/silver/_null_profile_{t}") for t in ("clients", "achats")]
+    return profiles[0].unionByName(profiles[1])
 
 
 def row_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows before and after each purchase cleaning stage, as stored by the silver step."""
-    return read_latest(spark, f"{silver_lake(spark, root)}/silver/_audit_achats")
+    return read_latest(spark, f"{silver_lake(spark, root, 'achats')}/silver/_audit_achats")
 
 
 def purchase_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Dropped purchase lines with their reason, from the quarantine table of the silver step."""
-    return read_latest(spark, f"{silver_lake(spark, root)}/quarantine/achats").select("source_file", "line_no", "reason")
+    return read_latest(spark, f"{silver_lake(spark, root, 'achats')}/quarantine/achats").select("source_file", "line_no", "reason")
 
 
 def client_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Dropped client lines with their reason, from the quarantine table of the silver step."""
-    return read_latest(spark, f"{silver_lake(spark, root)}/quarantine/clients").select("source_file", "line_no", "reason")
+    return read_latest(spark, f"{silver_lake(spark, root, 'clients')}/quarantine/clients").select("source_file", "line_no", "reason")
 
 
 def late_lines_report(spark: SparkSession, root: str) -> DataFrame:
@@ -251,11 +254,9 @@ def late_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Rejected purchase and client lines per landed file and reason."""
-    lake = silver_lake(spark, root)
-    rejects = read_latest(spark, f"{lake}/quarantine/achats").select("source_file", "reason").unionByName(
-        read_latest(spark, f"{lake}/quarantine/clients").select("source_file", "reason")
-    )
-    return reasons_by_file(rejects)
+    stored_silver(spark, root)
+    rejects = [read_latest(spark, f"{silver_lake(spark, root, t)}/quarantine/{t}").select("source_file", "reason") for t in ("achats", "clients")]
+    return reasons_by_file(rejects[0].unionByName(rejects[1]))
 
 
 def route_source_files(spark: SparkSession, root: str) -> DataFrame:
@@ -267,30 +268,30 @@ def route_source_files(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- layers
 def silver_clients(spark: SparkSession, root: str) -> DataFrame:
     """Store the silver clients table (with quarantine, audit and null profile) and return it."""
-    silver, _, _ = retail.store_silver(spark, raw_clients(spark, root), workspace(spark, "silver-clients"), "clients")
+    silver, _, _ = retail.store_silver(spark, raw_clients(spark, root), job_folder(spark, "silver-clients", root), "clients")
     return silver
 
 
 def silver_purchases(spark: SparkSession, root: str) -> DataFrame:
     """Store the silver purchases table (with quarantine, audit and null profile) and return it."""
-    silver, _, _ = retail.store_silver(spark, raw_purchases(spark, root), workspace(spark, "silver-achats"), "achats")
+    silver, _, _ = retail.store_silver(spark, raw_purchases(spark, root), job_folder(spark, "silver-achats", root), "achats")
     return silver
 
 
 def land_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Land both raw tables in bronze; lines per landed file."""
-    return retail.run_bronze(spark, raw_clients(spark, root), raw_purchases(spark, root), workspace(spark, "bronze"))
+    return retail.run_bronze(spark, raw_clients(spark, root), raw_purchases(spark, root), job_folder(spark, "bronze", root))
 
 
 def run_silver(spark: SparkSession, root: str) -> DataFrame:
     """Clean and store both silver tables; rows removed per table."""
-    return retail.run_silver(spark, raw_clients(spark, root), raw_purchases(spark, root), workspace(spark, "silver"))
+    return retail.run_silver(spark, raw_clients(spark, root), raw_purchases(spark, root), job_folder(spark, "silver", root))
 
 
 def run_gold(spark: SparkSession, root: str) -> DataFrame:
     """Store the eight gold tables; rows per table."""
     clients, purchases = stored_silver(spark, root)
-    return retail.run_gold(spark, clients, purchases, workspace(spark, "gold"), clients_unique=True)
+    return retail.run_gold(spark, clients, purchases, job_folder(spark, "gold", root), clients_unique=True)
 
 
 def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
@@ -315,9 +316,6 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     The lake folder belongs to the input files, so a run that stopped is resumed when it is started again.
     """
-    from vitrine.session import ensure_checkpoint_dir
-    from vitrine.sources import fs
-
     names = ("raw_clients", "raw_purchases", "served_dim_client", "served_kpis")
     key = fs.fingerprint(spark, [f"{root.rstrip('/')}/{name}.parquet" for name in names])
     lake = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/refresh-rules-{CLEANING_RULES}-{key}"
@@ -327,7 +325,7 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def export_gold_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the gold tables as header CSV datasets; data lines per table."""
-    lake = workspace(spark, "export")
+    lake = job_folder(spark, "export", root)
     tables = gold(spark, root)
     parts = []
     for name in retail.GOLD_TABLES:
@@ -384,7 +382,7 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     g = gold(spark, root)
     total = g["kpis"].select("total_revenue").scalar()
     parts = [
-        g[name].agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue")).select(F.lit(name).alias("source"), "revenue")
+        g[name].agg(F.coalesce(exact_sum("revenue"), F.lit(0.0)).alias("revenue")).select(F.lit(name).alias("source"), "revenue")
         for name in ("agg_daily", "agg_monthly", "revenue_by_country", "stats_by_product")
     ]
     out = parts[0]
@@ -409,7 +407,7 @@ def quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.approx_quartiles(stored_silver(spark, root)[1])
+    return metrics.approx_quartiles(silver(spark, root, "achats"))
 
 
 def approx_unique_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -423,17 +421,17 @@ def approx_median_by_product(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- customers
 def customer_value(spark: SparkSession, root: str) -> DataFrame:
     """What each client is worth: purchases, revenue, recency and favourite product."""
-    return customers.customer_value(dim_client(spark, root), stored_silver(spark, root)[1], LOAD_TIME.date())
+    return customers.customer_value(dim_client(spark, root), silver(spark, root, "achats"), LOAD_TIME.date())
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """How many clients of each sign-up month buy in each month before or after it."""
-    return customers.cohort_retention(dim_client(spark, root), stored_silver(spark, root)[1])
+    return customers.cohort_retention(dim_client(spark, root), silver(spark, root, "achats"))
 
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of products that the same clients buy."""
-    return customers.products_bought_together(stored_silver(spark, root)[1])
+    return customers.products_bought_together(silver(spark, root, "achats"))
 
 
 # ---------------------------------------------------------------- dashboard

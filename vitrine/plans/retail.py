@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from vitrine.operators.quantiles import iqr_fences
 from vitrine.operators.serving import prepare_serving, stamp_load_time
 from vitrine.sources import fs
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import read_latest, write_tables, write_version
+from vitrine.sources.tables import read_latest, side_by_side, store, write_tables
 
 PURCHASE_COLUMNS = ["id_achat", "id_client", "date_achat", "montant", "produit"]
 CLIENT_COLUMNS = ["id_client", "nom", "email", "date_inscription", "pays"]
@@ -322,34 +323,32 @@ def run_bronze(spark: SparkSession, raw_clients: DataFrame, raw_purchases: DataF
 def store_silver(
     spark: SparkSession, raw: DataFrame, lake: str, table: str, k: float = 3.0
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Annotate every landed line once, store it, and derive the silver table, quarantine and audit.
+    """Clean landed lines into the stored silver table, quarantine, stage audit and null profile.
 
-    ``table`` is 'clients' or 'achats'.  The annotated lines (parsed cells, the
-    drop reason and the landed cells) are written once; the silver table, the
-    quarantine of dropped lines, the stage audit and the null profile are then
-    cheap reads of that stored table instead of recomputing the cleaning plan.
+    ``table`` is 'clients' or 'achats'.  The lines are read and parsed once into a stored table.  The latest
+    version of each id makes up silver; lines that a rule drops go to the quarantine
+    with their landed cells and without a join, and older versions are found by file and line alone.
     Returns (silver, quarantine, audit), each read back from storage.
     """
-    # The landed lines are read and parsed once into a stored table; the fences,
-    # the latest-version ranking and the drop reasons are then computed from it.
     if table == "clients":
-        parsed = spark.read.parquet(write_version(parse_clients(raw, keep_landed=True), f"{lake}/parsed/{table}"))
-        reasons, cols, stages = client_reasons_of_parsed(parsed), CLIENT_COLUMNS, CLIENT_STAGES
+        cols, order, stages = CLIENT_COLUMNS, client_order(), CLIENT_STAGES
+        parsed = store(parse_clients(raw, keep_landed=True), f"{lake}/parsed/{table}")
+        judged = parsed.withColumn("reason", F.when(F.col("id_client").isNull(), "missing_id"))
     else:
-        parsed = spark.read.parquet(write_version(parse_purchases(raw, keep_landed=True), f"{lake}/parsed/{table}"))
-        reasons, cols, stages = reasons_of_parsed(parsed, k), PURCHASE_COLUMNS, PURCHASE_STAGES
-    # only dropped lines keep their landed cells (for the quarantine)
-    reasons = reasons.withColumn("__landed", F.when(F.col("reason").isNotNull(), F.col("__landed")))
-    staged = spark.read.parquet(write_version(reasons, f"{lake}/staged/{table}"))
-    outputs = {
-        f"silver/{table}": staged.filter(F.col("reason").isNull()).select(*cols),
-        f"quarantine/{table}": staged.filter(F.col("reason").isNotNull()).select("reason", "__landed.*"),
-        f"silver/_audit_{table}": stage_audit(staged, stages),
-    }
-    stored = {path: spark.read.parquet(write_version(df, f"{lake}/{path}")) for path, df in outputs.items()}
-    silver = stored[f"silver/{table}"]
-    write_version(null_profile(silver, table), f"{lake}/silver/_null_profile_{table}")
-    return silver, stored[f"quarantine/{table}"], stored[f"silver/_audit_{table}"]
+        cols, order, stages = PURCHASE_COLUMNS, purchase_order(), PURCHASE_STAGES
+        parsed = store(parse_purchases(raw, keep_landed=True), f"{lake}/parsed/{table}")
+        judged = stages_of_parsed(parsed, k)
+    passed = judged.filter(F.col("reason").isNull()).select(*cols, *LINEAGE)
+    winners = store(keep_first(passed, [cols[0]], order), f"{lake}/winners/{table}")
+    silver = store(winners.select(*cols), f"{lake}/silver/{table}")
+    older = passed.select(*LINEAGE).join(winners.select(*LINEAGE), LINEAGE, "left_anti")
+    dropped = judged.filter(F.col("reason").isNotNull()).select("reason", "__landed.*")
+    superseded = parsed.join(older, LINEAGE, "left_semi").select(F.lit("superseded").alias("reason"), "__landed.*")
+    quarantine = store(dropped.unionByName(superseded), f"{lake}/quarantine/{table}")
+    reasons = quarantine.select("reason").unionByName(silver.select(F.lit(None).cast("string").alias("reason")))
+    audit = store(stage_audit(reasons, stages), f"{lake}/silver/_audit_{table}")
+    store(null_profile(silver, table), f"{lake}/silver/_null_profile_{table}")
+    return silver, quarantine, audit
 
 
 def clean_table(spark: SparkSession, raw: DataFrame, name: str, lake: str, k: float = 3.0) -> DataFrame:
@@ -364,26 +363,27 @@ def clean_table(spark: SparkSession, raw: DataFrame, name: str, lake: str, k: fl
         silver, _, _ = store_silver(spark, raw, lake, kind, k)
         return silver
     data_cols = [c for c in raw.columns if c not in LINEAGE]
-    silver = spark.read.parquet(write_version(clean_generic(raw, data_cols), f"{lake}/silver/{name}"))
-    write_version(null_profile(silver, name), f"{lake}/silver/_null_profile_{name}")
+    silver = store(clean_generic(raw, data_cols), f"{lake}/silver/{name}")
+    store(null_profile(silver, name), f"{lake}/silver/_null_profile_{name}")
     return silver
 
 
 def run_silver(spark: SparkSession, bronze_clients: DataFrame, bronze_purchases: DataFrame, lake: str, k: float = 3.0) -> DataFrame:
-    """Route each landed table to its cleaner by name, store the results; rows before, after and removed."""
-    parts = []
-    for name, raw in (("clients", bronze_clients), ("achats", bronze_purchases)):
+    """Route each landed table to its cleaner by name and store the results; rows before, after and removed.
+
+    The tables are cleaned side by side.  One that fails is tried a second time; what its first
+    attempt left unfinished is never read.
+    """
+
+    def clean(name: str, raw: DataFrame) -> DataFrame:
         stored = clean_table(spark, raw, name, lake, k)
-        before = raw.agg(F.count(F.lit(1)).alias("rows_before"))
-        after = stored.agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(
-            before.select(
-                F.lit(name).alias("table_name"),
-                F.col("rows_before").cast("bigint"),
-                after.select("rows_after").scalar().cast("bigint").alias("rows_after"),
-            ).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
-        )
-    return parts[0].unionByName(parts[1])
+        counts = raw.agg(F.count(F.lit(1)).alias("rows_before"))
+        after = stored.agg(F.count(F.lit(1)).alias("rows_after")).scalar()
+        return counts.select(F.lit(name).alias("table_name"), "rows_before", after.alias("rows_after"))
+
+    tables = {"clients": bronze_clients, "achats": bronze_purchases}
+    reports = side_by_side([partial(clean, name, raw) for name, raw in tables.items()], attempts=2)
+    return reduce(DataFrame.unionByName, reports).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def run_gold(
@@ -410,7 +410,7 @@ def read_gold(spark: SparkSession, lake: str) -> tuple[dict[str, DataFrame], lis
 def publish(
     spark: SparkSession,
     gold: Mapping[str, DataFrame],
-    store: ServingStore,
+    collections: ServingStore,
     as_of: dt.datetime | str,
     run_id: str,
 ) -> DataFrame:
@@ -420,29 +420,25 @@ def publish(
     replaces its own batch instead of adding it twice.  A gold table that is not
     in ``gold`` is skipped and reported with the mode 'missing'.
     """
-    rows = []
-    for name in GOLD_TABLES:
+    def load(name: str) -> DataFrame:
         if name not in gold:
             skipped = [(f"served_{name}", None, "missing", 0)]
-            rows.append(spark.createDataFrame(skipped, "collection string, key_column string, mode string, rows_written bigint"))
-            continue
+            return spark.createDataFrame(skipped, "collection string, key_column string, mode string, rows_written bigint")
         prepared, key = prepare_serving(gold[name])
-        collection = f"served_{name}"
         if key is not None:
-            store.upsert(collection, prepared, as_of)
-            mode = "upsert"
+            collections.upsert(f"served_{name}", prepared, as_of)
         else:
-            store.append(collection, stamp_load_time(prepared, as_of), batch_id=run_id)
-            mode = "append"
-        rows.append(
-            gold[name].agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
-                F.lit(name).alias("collection"), F.lit(key).cast("string").alias("key_column"), F.lit(mode).alias("mode"), "rows_written"
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+            collections.append(f"served_{name}", stamp_load_time(prepared, as_of), batch_id=run_id)
+        written = gold[name].agg(F.count(F.lit(1)).alias("rows_written"))
+        labels = {"collection": name, "key_column": key, "mode": "append" if key is None else "upsert"}
+        return written.select(*(F.lit(v).cast("string").alias(c) for c, v in labels.items()), "rows_written")
+
+    return reduce(DataFrame.unionByName, side_by_side([partial(load, name) for name in GOLD_TABLES]))
+
+
+def run_id(as_of: dt.datetime | str) -> str:
+    """The name of the run of a time."""
+    return "run-" + str(as_of).replace(" ", "T").replace(":", "")
 
 
 def full_refresh(
@@ -463,14 +459,14 @@ def full_refresh(
     empty serving collections (name -> rows).  ``stop_after`` ends the run after
     the named layer (to exercise restarts).  Returns this run's KPI row.
     """
-    run_id = "run-" + str(as_of).replace(" ", "T").replace(":", "")
-    marks = f"{lake}/_layers/{run_id}"
-    store = ServingStore(spark, f"{lake}/serving")
+    run = run_id(as_of)
+    marks = f"{lake}/_layers/{run}"
+    collections = ServingStore(spark, f"{lake}/serving")
     for name, rows in (served or {}).items():
         if name == "served_dim_client":
-            store.seed_keyed(name, rows)
+            collections.seed_keyed(name, rows)
         else:
-            store.seed_unkeyed(name, rows)
+            collections.seed_unkeyed(name, rows)
 
     def done(layer: str) -> bool:
         return fs.exists(spark, f"{marks}/{layer}")
@@ -493,6 +489,6 @@ def full_refresh(
             return read_latest(spark, f"{lake}/gold/kpis")
     if not done("publish"):
         gold, _ = read_gold(spark, lake)
-        publish(spark, gold, store, as_of, run_id).collect()
+        publish(spark, gold, collections, as_of, run).collect()
         finish("publish")
     return read_latest(spark, f"{lake}/gold/kpis")

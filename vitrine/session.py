@@ -10,6 +10,7 @@ has none.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -62,3 +63,9 @@ def workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder for one job run, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/vitrine/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, label: str, source: str) -> str:
+    """The folder of one job over one input folder, so that a later run replaces what an earlier one stored."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/vitrine/{label}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +15,9 @@ from pyspark.sql import types as T
 from vitrine.functions.formatting import csv_timestamp
 from vitrine.sources import fs
 
+log = logging.getLogger(__name__)
+Result = TypeVar("Result")
+
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
     return f"{root.rstrip('/')}/{name}{suffix}"
@@ -88,9 +95,33 @@ def scan_report(spark: SparkSession, root: str, names: Sequence[str], suffix: st
     return out
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``path`` and read it back."""
+    return df.sparkSession.read.parquet(write_version(df, path))
+
+
+def side_by_side(tasks: Sequence[Callable[[], Result]], attempts: int = 1) -> list[Result]:
+    """Run independent Spark work at the same time, so that small tables do not wait for each other.
+
+    A task that fails is run again until it has had ``attempts``; then its error is raised, after the others have ended.
+    """
+
+    def run(task: Callable[[], Result]) -> Result:
+        for _ in range(attempts - 1):
+            try:
+                return task()
+            except Exception:
+                log.warning("a task failed and is tried again", exc_info=True)
+        return task()
+
+    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
+        return list(pool.map(run, tasks))
+
+
 def write_tables(tables: Mapping[str, DataFrame], root: str) -> dict[str, str]:
-    """Write each table as a new version under ``root``; returns name -> version folder."""
-    return {name: write_version(df, table_path(root, name, "")) for name, df in tables.items()}
+    """Write each table as a new version under ``root``, side by side; returns name -> version folder."""
+    folders = side_by_side([partial(write_version, df, table_path(root, name, "")) for name, df in tables.items()])
+    return dict(zip(tables, folders))
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
