@@ -61,6 +61,9 @@ JOBS = {
     "full_refresh": jobs.full_refresh,
     "export_gold_csv": jobs.export_gold_csv,
     "upsert_dim_client": jobs.upsert_dim_client,
+    "client_history": jobs.client_history,
+    "dim_product": jobs.dim_product,
+    "api_responses": jobs.api_responses,
     "append_kpis": jobs.append_kpis,
     "promote_key": jobs.promote_key,
     "prepare_serving": jobs.prepare_serving,
@@ -82,7 +85,7 @@ JOBS = {
     "cohort_retention": jobs.cohort_retention,
     "products_bought_together": jobs.products_bought_together,
 }
-JSON_COLUMNS = {"rows_to_json": ("json",)}
+JSON_COLUMNS = {"api_responses": ("json",), "rows_to_json": ("json",)}
 SQL = reference_sql()
 NAMES = sorted(n for n in SQL if n in JOBS)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.calendar import calendar_parts
+from vitrine.functions.money import exact_sum
+from vitrine.functions.text import strip_text
 from vitrine.operators.cleaning import dedup_first
 
 DIM_CLIENT_COLUMNS = ["id_client", "nom", "email", "pays", "date_inscription"]
@@ -50,6 +52,19 @@ def dim_date(purchases: DataFrame, ts: str = "date_achat") -> DataFrame:
     return dates.select(*(parts[k].alias(k) for k in ("date", "day", "week", "month", "year")))
 
 
+def dim_product(purchases: DataFrame) -> DataFrame:
+    """One row per spelling of a product, with its purchases, revenue and the product's main spelling.
+
+    Spellings that differ only in case or surrounding white space are one product; the one on the
+    most purchases is the main one, and of equals the first in code-point order.
+    """
+    spellings = purchases.filter(F.col("produit").isNotNull()).groupBy("produit").agg(
+        F.count(F.lit(1)).alias("transactions"), exact_sum("montant").alias("revenue")
+    )
+    same = Window.partitionBy(F.lower(strip_text("produit"))).orderBy(F.col("transactions").desc(), "produit")
+    return spellings.select("produit", F.first("produit").over(same).alias("product"), "transactions", "revenue")
+
+
 def fact_purchases(purchases: DataFrame, dim: DataFrame) -> DataFrame:
     """Each purchase with its client's country and calendar date."""
     enriched = enrich_left(purchases, dim, "id_client", ["pays"])

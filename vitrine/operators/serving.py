@@ -179,31 +179,43 @@ def upsert_summary(target: DataFrame, batch: DataFrame, key: str = KEY) -> DataF
     )
 
 
-def append_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``target`` plus those of ``batch`` (duplicates kept), matching columns by name."""
-    return target.unionByName(batch, allowMissingColumns=True)
-
-
 def read_served(collection: DataFrame, keep_key: bool = False) -> DataFrame:
     """A served collection as the API returns it: without the load time (and the key by default)."""
     drop = [WRITTEN_AT] if keep_key else [KEY, WRITTEN_AT]
     return collection.drop(*drop)
 
 
-def rows_to_json(df: DataFrame, key: str = KEY) -> DataFrame:
-    """Each row as one JSON object with explicit nulls and ISO-8601 timestamps, beside its key."""
+def as_json(df: DataFrame) -> Column:
+    """A row as one JSON object with explicit nulls, ISO-8601 timestamps, and null for numbers that are not finite."""
     from vitrine.functions.formatting import iso_timestamp
 
     fields = []
     for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
-            fields.append(iso_timestamp(f.name).alias(f.name))
+            value = iso_timestamp(value)
         elif isinstance(f.dataType, T.DateType):
-            fields.append(F.date_format(f.name, "yyyy-MM-dd'T'00:00:00").alias(f.name))
-        else:
-            fields.append(F.col(f.name))
-    body = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return df.select(F.col(key), body.alias("json"))
+            value = F.date_format(value, "yyyy-MM-dd'T'00:00:00")
+        elif isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            value = F.when(F.abs(value) < float("inf"), value)
+        fields.append(value.alias(f.name))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def rows_to_json(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Each row as one JSON object (see :func:`as_json`) beside its key."""
+    return df.select(F.col(key), as_json(df).alias("json"))
+
+
+def api_answer(collection: DataFrame, api_time: dt.datetime | str) -> tuple[DataFrame, DataFrame]:
+    """What an API endpoint answers for a collection: a JSON object per document, and one with the metadata.
+
+    Documents come without key and load time, repeated ones included.  The metadata, one row also for
+    an empty collection, is the newest load time (null if there is none) and the time of the answer.
+    """
+    documents = read_served(collection)
+    newest = collection.agg(F.max(WRITTEN_AT).alias("latest_written_at"), F.lit(api_time).cast("timestamp_ntz").alias("api_time"))
+    return documents.select(as_json(documents).alias("json")), newest.select(as_json(newest).alias("json"))
 
 
 def field_drift(target: DataFrame, batch: DataFrame, key: str = KEY, compare: Sequence[str] | None = None) -> DataFrame:

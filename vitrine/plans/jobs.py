@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,10 +25,14 @@ from vitrine.functions.text import COUNTRY_FIXES, NA_TOKENS, map_values, na_to_n
 from vitrine.operators import customers, metrics, modeling, reports
 from vitrine.operators.cleaning import drop_blank_rows, filter_iqr, keep_first, spread
 from vitrine.operators.cleaning import drop_missing as _drop_missing, filter_non_negative as _non_negative
+from vitrine.operators.history import keep_history, open_history
 from vitrine.operators.inference import infer_types
 from vitrine.operators.payloads import freshness_report as _freshness, payload_meta as _payload_meta, unpack_payloads as _unpack
 from vitrine.operators.quality import duplicate_counts, lateness_by_file, latest_write as _latest_write, reasons_by_file
 from vitrine.operators.serving import (
+    KEY,
+    WRITTEN_AT,
+    api_answer,
     find_key,
     prepare_serving as _prepare,
     read_served as _read_served,
@@ -41,10 +45,11 @@ from vitrine.plans import retail
 from vitrine.session import ensure_checkpoint_dir, job_folder, workspace
 from vitrine.sources import fs
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import read_csv, read_latest, scan_report, side_by_side, write_csv, write_version
+from vitrine.sources.tables import read_csv, read_latest, scan_report, side_by_side, store, write_csv, write_version
 
 # Run parameters of the reporting and publishing jobs.
 LOAD_TIME = dt.datetime(2027, 1, 2, 2, 0, 0)
+API_TIME = dt.datetime(2027, 1, 2, 2, 0, 5)
 FRESHNESS_AS_OF = dt.datetime(2027, 1, 6, 0, 0, 0)
 TREND_START = dt.date(2026, 11, 1)
 TREND_END = dt.date(2026, 11, 30)
@@ -295,10 +300,10 @@ def run_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _seeded_store(spark: SparkSession, root: str, lake: str) -> ServingStore:
-    store = ServingStore(spark, f"{lake}/serving")
-    store.seed_keyed("served_dim_client", read(spark, root, "served_dim_client"))
-    store.seed_unkeyed("served_kpis", read(spark, root, "served_kpis"))
-    return store
+    collections = ServingStore(spark, f"{lake}/serving")
+    collections.seed_keyed("served_dim_client", read(spark, root, "served_dim_client"))
+    collections.seed_unkeyed("served_kpis", read(spark, root, "served_kpis"))
+    return collections
 
 
 def publish_serving(spark: SparkSession, root: str) -> DataFrame:
@@ -306,8 +311,8 @@ def publish_serving(spark: SparkSession, root: str) -> DataFrame:
     lake = workspace(spark, "publish")
     retail.run_gold(spark, *stored_silver(spark, root), lake, clients_unique=True).collect()
     tables, _ = retail.read_gold(spark, lake)
-    store = _seeded_store(spark, root, lake)
-    report = retail.publish(spark, tables, store, LOAD_TIME, "run-20270102T020000")
+    collections = _seeded_store(spark, root, lake)
+    report = retail.publish(spark, tables, collections, LOAD_TIME, "run-20270102T020000")
     return spark.read.parquet(write_version(report, f"{lake}/_publish_report"))
 
 
@@ -359,6 +364,12 @@ def agg_monthly(spark: SparkSession, root: str) -> DataFrame:
     return gold(spark, root)["agg_monthly"]
 
 
+def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """The spellings of every product with its main spelling, stored beside the gold tables."""
+    products = modeling.dim_product(silver(spark, root, "achats"))
+    return store(products, f"{job_folder(spark, 'gold', root)}/gold/dim_product")
+
+
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     return gold(spark, root)["revenue_by_country"]
 
@@ -536,8 +547,15 @@ def prepare_serving(spark: SparkSession, root: str) -> DataFrame:
 def upsert_dim_client(spark: SparkSession, root: str) -> DataFrame:
     """The client dimension merged into the keyed serving collection, as a new version."""
     lake = workspace(spark, "upsert")
-    store = _seeded_store(spark, root, lake)
-    return store.upsert("served_dim_client", _client_batch(spark, root), LOAD_TIME)
+    return _seeded_store(spark, root, lake).upsert("served_dim_client", _client_batch(spark, root), LOAD_TIME)
+
+
+def client_history(spark: SparkSession, root: str) -> DataFrame:
+    """The versions of every served client, with the times they were valid, after merging this run's clients."""
+    fields = ["nom", "email", "pays", "date_inscription"]
+    served = open_history(read(spark, root, "served_dim_client"), WRITTEN_AT)
+    history = keep_history(served, _client_batch(spark, root), LOAD_TIME, KEY, fields)
+    return store(history, f"{job_folder(spark, 'client-history', root)}/dim_client_history")
 
 
 def upsert_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -551,9 +569,9 @@ def served_dim_client_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def append_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The unkeyed serving collection with this run's KPI row; only that row is written."""
-    store = ServingStore(spark, f"{workspace(spark, 'append')}/serving")
+    collections = ServingStore(spark, f"{workspace(spark, 'append')}/serving")
     batch, _ = _prepare(kpis(spark, root))
-    added = store.append("served_kpis", stamp_load_time(batch, LOAD_TIME), batch_id="run-20270102T020000")
+    added = collections.append("served_kpis", stamp_load_time(batch, LOAD_TIME), batch_id="run-20270102T020000")
     return read(spark, root, "served_kpis").unionByName(added, allowMissingColumns=True)
 
 
@@ -565,6 +583,21 @@ def rows_to_json(spark: SparkSession, root: str) -> DataFrame:
     return _rows_to_json(read(spark, root, "served_dim_client"))
 
 
+def api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """What the API answers for the stored collections: their documents, and the newest write with the response time.
+
+    Each endpoint is also exported as JSON Lines, with its metadata in a file beside them.
+    """
+    answers = []
+    for endpoint, collection in (("dim_client", "served_dim_client"), ("kpis", "served_kpis")):
+        data, meta = api_answer(read(spark, root, collection), API_TIME)
+        folder = f"{job_folder(spark, 'api', root)}/{endpoint}"
+        for part, rows in (("data", data), ("meta", meta)):
+            lines = spark.read.text(write_version(rows, f"{folder}/{part}", "text"))
+            answers.append(lines.select(F.lit(f"/{endpoint}").alias("endpoint"), F.lit(part).alias("part"), F.col("value").alias("json")))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def latest_write(spark: SparkSession, root: str) -> DataFrame:
     return _latest_write({"served_dim_client": read(spark, root, "served_dim_client"), "served_kpis": read(spark, root, "served_kpis")})
 
