@@ -134,3 +134,26 @@ def test_clients_do_not_depend_on_the_order_of_arrival(spark, tables, tmp_path):
     for r in retail.silver_clients(inbox.lines_of(files, "clients")).collect():
         expected[r.id_client] = (r.nom, r.email, r.pays, r.date_inscription, day(40))
     assert results[0] == expected
+
+
+def test_restatements_equal_cleaning_everything_again_each_night(spark, tables):
+    root = tables("sf0.001")
+    files = spark.read.parquet(f"{root}/csv_files.parquet")
+    bounds = files.agg(F.min("arrived_at"), F.max("arrived_at")).first()
+    as_of, before, expected = bounds[0].replace(hour=2, minute=0, second=0, microsecond=0), {}, {}
+    as_of += dt.timedelta(days=as_of < bounds[0])
+    lines = inbox.lines_of(files, "achats").cache()
+    while True:
+        now = {r.id_achat: (r.date_achat.date(), r.montant) for r in retail.silver_purchases(lines.filter(F.col("arrived_at") <= F.lit(as_of))).collect()}
+        for date in {d for d, _ in before.values()}:
+            old = {i: m for i, (d, m) in before.items() if d == date}
+            new = {i: m for i, (d, m) in now.items() if d == date}
+            counts = len(new.keys() - old.keys()), len(old.keys() - new.keys()), sum(new[i] != old[i] for i in new.keys() & old.keys())
+            if any(counts):
+                expected[as_of, date] = (*counts, pytest.approx(sum(old.values())), pytest.approx(sum(new.values())))
+        before = now
+        if as_of >= bounds[1]:
+            break
+        as_of += dt.timedelta(days=1)
+    got = {(r.as_of, r.date): tuple(r)[2:] for r in inbox.revenue_restatements(spark, root).collect()}
+    assert got == expected and len(got) > 10

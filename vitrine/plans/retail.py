@@ -313,11 +313,11 @@ def run_bronze(spark: SparkSession, raw_clients: DataFrame, raw_purchases: DataF
     """Land both tables in bronze as text, replacing the previous copy; (target, source_file, rows)."""
     from vitrine.sources.landing import land_table
 
-    parts = []
-    for target, raw, cols in (("clients", raw_clients, CLIENT_COLUMNS), ("achats", raw_purchases, PURCHASE_COLUMNS)):
-        counts = land_table(raw, f"{lake}/bronze/{target}", cols)
-        parts.append(counts.select(F.lit(target).alias("target"), "source_file", "rows"))
-    return parts[0].unionByName(parts[1])
+    def land(target: str, raw: DataFrame, cols: list[str]) -> DataFrame:
+        return land_table(raw, f"{lake}/bronze/{target}", cols).select(F.lit(target).alias("target"), "source_file", "rows")
+
+    landed = [partial(land, "clients", raw_clients, CLIENT_COLUMNS), partial(land, "achats", raw_purchases, PURCHASE_COLUMNS)]
+    return reduce(DataFrame.unionByName, side_by_side(landed))
 
 
 def store_silver(
