@@ -32,6 +32,8 @@ def test_encodes_and_decodes_like_the_library(spark):
         assert list(memoryview(bytes(got[i].ids)).cast("I")) == ids, text
         assert got[i].n_tokens == len(ids)
         assert got[i].decoded == tokenizer.decode(ids, skip_special_tokens=False)
+    together = byte_pairs.encode(docs, "text", definition, decoded_column="back").select("doc_id", "token_ids", "back")
+    assert {r.doc_id: (r.token_ids, r.back) for r in together.collect()} == {i: (r.ids, r.decoded) for i, r in got.items()}
 
 
 def test_empty_table(spark):

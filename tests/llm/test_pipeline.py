@@ -73,3 +73,12 @@ def test_a_long_passage_of_a_longer_item_is_contamination(spark):
     docs = spark.createDataFrame([(1, " ".join(["x", *words[300:700], "y"])), (2, " ".join(["x", *words[:20], "y"]))], "doc_id long, text string")
     items = spark.createDataFrame([(" ".join(words),)], "text string")
     assert {r.doc_id for r in contaminated(docs, items, "text", "text", 0.5).filter("contaminated").collect()} == {1}
+
+
+def test_exact_copies_go_whatever_other_columns_are_called(spark):
+    rows = [(1, "a", 0, "x"), (2, "a", 0, "y"), (2, "a", 0, "z"), (3, None, 0, "x"), (4, "", 0, "x"), (2, "b", 0, "x"), (None, "c", 0, "x"), (5, "A", 0, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int, keep_id string")
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted((r.doc_id or 0, r.text) for r in kept.collect())
+    assert got == [(0, "c"), (2, "a"), (2, "b"), (4, ""), (5, "A")]

@@ -32,6 +32,8 @@ _WORDS = regex.compile(
 #: Encoded words that a worker remembers, and the longest of them.
 _REMEMBERED = 300_000
 _LONGEST = 64
+#: Texts that a worker encodes or decodes at once.
+_ROWS = 500
 #: Key of a token in the prefix table, whose other keys are bytes.
 END = -1
 
@@ -184,20 +186,40 @@ def read_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, text_column: str, definition: str, ids_column: str = "token_ids", count_column: str = "n_tokens") -> DataFrame:
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that a worker holds few texts and results at once."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(first, _ROWS)
+
+
+def encode(
+    docs: DataFrame,
+    text_column: str,
+    definition: str,
+    ids_column: str = "token_ids",
+    count_column: str = "n_tokens",
+    decoded_column: str | None = None,
+) -> DataFrame:
     """Add the token ids of every whole text (binary, little-endian 32-bit integers) and their number.
 
-    A null text counts as empty and gets no tokens.  Columns with the new names are replaced.
+    With ``decoded_column``, the text that the ids stand for is added too; a worker then needs one
+    automaton for both.  A null text counts as empty and gets no tokens.  Columns with the new names are replaced.
     """
-    rest = docs.drop(ids_column, count_column)
-    schema = rest.withColumns({ids_column: F.lit(b""), count_column: F.lit(0).cast("long")}).schema
+    new = {ids_column: pa.binary(), count_column: pa.int64()}
+    values = {ids_column: F.lit(b""), count_column: F.lit(0).cast("long")}
+    if decoded_column is not None:
+        new[decoded_column], values[decoded_column] = pa.string(), F.lit("")
+    rest = docs.drop(*new)
+    schema = rest.withColumns(values).schema
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(definition)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = [model.encode(t or "") for t in batch.column(text_column).to_pylist()]
-            added = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, ids_column, count_column])
+            results = [ids, (len(i) // 4 for i in ids), map(model.decode, ids)]
+            added = [pa.array(list(r), kind) for r, kind in zip(results, new.values())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *new])
 
     return rest.mapInArrow(task, schema)
 
@@ -209,7 +231,7 @@ def decode(encoded: DataFrame, definition: str, ids_column: str = "token_ids", d
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(definition)
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [model.decode(i or b"") for i in batch.column(ids_column).to_pylist()]
             kept = [n for n in batch.schema.names if n != ids_column]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in kept), pa.array(texts, pa.string())], [*kept, decoded_column])

@@ -41,12 +41,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document: token counts and digests of the ids and of the decoded text."""
-    definition = byte_pairs.read_definition(tokenizer)
-    encoded = byte_pairs.encode(_read(spark, folder, "documents").select("doc_id", "text"), "text", definition)
-    digests = encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "token_ids")
-    return byte_pairs.decode(digests, definition).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode(docs, "text", byte_pairs.read_definition(tokenizer), decoded_column="decoded")
+    digests = {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    return encoded.select("doc_id", "n_tokens", *(value.alias(name) for name, value in digests.items()))
 
 
 def _chosen(spare: int, parts: int) -> Column:
