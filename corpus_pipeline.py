@@ -6,7 +6,7 @@ other tables.  All stages but the last return the columns of documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import byte_pairs, toxicity
@@ -22,7 +22,7 @@ ITEM_SHARE = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that a classifier trained on the labelled ones does not find toxic."""
+    """Keep documents that a classifier trained on the labelled ones does not find toxic; a null text counts as empty."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     network = toxicity.learn(docs, labels, "doc_id", "text", "toxic")
     scored = toxicity.score(docs, "text", network, "_toxicity")
@@ -30,23 +30,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text: of its documents the one with the largest id."""
-    copies = exact_duplicates(docs, "doc_id", "text").filter("group_size > 1")
-    repeated = stored(copies.select(_short_digest(F.col("text_sha256")).alias("digest"), "keep_id").distinct(), "repeated-texts")
-    marked = docs.withColumn("_digest", _short_digest(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    single = marked.join(repeated, F.col("_digest") == F.col("digest"), "left_anti")
-    stays = (F.col("_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    best = marked.join(repeated, stays, "left_semi").dropDuplicates(["_digest", "text"])
-    return single.union(best).select(docs.columns)
-
+    """Keep one row of each text: of its documents the one with the largest id.  Null and empty texts are equal.
 
-def _short_digest(sha256: Column) -> Column:
-    """The first 60 bits of a hexadecimal digest, a narrow key for joins."""
-    return F.conv(F.substring(sha256, 1, 15), 16, 10).cast("long")
+    Texts are compared whole; the rows that go are then named by their id and the SHA-256 of their text.
+    """
+    sha = "__sha256"
+    copies = exact_duplicates(docs, "doc_id", "text").filter("group_size > 1")
+    copies = stored(copies.select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__sha"), "kept"), "repeated-texts")
+    marked = docs.withColumn(sha, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col(sha) == F.col("__sha"))
+    rest = marked.join(copies.filter("NOT kept"), same, "left_anti")
+    # rows that repeat both id and text are all marked as kept
+    again = copies.filter("kept").groupBy("__id", "__sha").count().filter("count > 1")
+    once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", sha])
+    return rest.join(again, same, "left_anti").union(once).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies; one without words is in no group."""
     groups = near_duplicate_classes(docs, "doc_id", "text", shingle_words=5, threshold=0.8)
     groups = stored(groups.select("doc_id", "kept"), "near-decisions")
     dropped = groups.filter("NOT kept").join(groups.filter("kept"), "doc_id", "left_anti").select("doc_id").distinct()
@@ -54,17 +55,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that do not hold a benchmark item or a long part of one, in whatever order of its passages."""
+    """Keep documents that do not hold a benchmark item or a long part of one, in whatever order of its passages.
+
+    A null or empty text holds nothing and stays.
+    """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return contaminated(docs, items, "text", "text", ITEM_SHARE).filter("NOT contaminated").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add token ids and their number, and whether decoding them gives the text back."""
-    definition = byte_pairs.read_definition()
-    encoded = byte_pairs.encode(docs, "text", definition).withColumn("_ids", F.col("token_ids"))
-    decoded = byte_pairs.decode(encoded, definition, "_ids", "_decoded")
-    return decoded.withColumn("round_trip", F.col("_decoded") == F.coalesce("text", F.lit(""))).drop("_decoded")
+    """Add token ids and their number, and whether decoding them gives the text back; null and empty texts have none."""
+    encoded = byte_pairs.encode(docs, "text", byte_pairs.read_definition(), decoded_column="_decoded")
+    return encoded.withColumn("round_trip", F.col("_decoded") == F.coalesce("text", F.lit(""))).drop("_decoded")
 
 
 STAGES = [
