@@ -27,6 +27,8 @@ from vitrine.llm.words import text_blocks, word_hashes, word_spans
 DEPTH = 5
 #: Characters that are scored together.
 CHUNK_CHARS = 40_000_000
+#: Keys that wait at least before they are merged.
+_WAITING = 1_000_000
 #: Additive smoothing of the word model.
 SMOOTHING = 0.1
 
@@ -149,20 +151,48 @@ class Top:
         return np.log10(chance).sum(axis=1)
 
 
+class _Counts:
+    """Distinct keys with their counts, merged whenever the parts waiting outnumber what is merged."""
+
+    def __init__(self) -> None:
+        self.parts, self.waiting, self.merged = [], 0, 0
+
+    def add(self, keys: np.ndarray, training: np.ndarray) -> None:
+        """Count the keys of a block; those outside training texts count nothing but are kept."""
+        order = np.argsort(keys)
+        self.parts.append(self._sum(keys[order], training[order].astype(np.int64)))
+        self.waiting += len(self.parts[-1][0])
+        if self.waiting > max(self.merged, _WAITING):
+            self.merge()
+
+    @staticmethod
+    def _sum(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+        return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+
+    def merge(self) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in self.parts)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(c for _, c in self.parts)])
+        self.parts = []
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        del order
+        self.parts = [self._sum(keys, counts)]
+        self.waiting, self.merged = 0, len(self.parts[0][0])
+        return self.parts[0]
+
+
 def _gather(chunk: pa.Table) -> pa.Table:
     """Distinct runs and words of a chunk with their counts in training texts."""
     learn = np.array(chunk["learn"].to_pylist(), bool)
-    found: dict[int, list] = {_RUN: [], _WORD: []}
+    found = {_RUN: _Counts(), _WORD: _Counts()}
     for row, data, offsets in text_blocks(chunk["text"]):
         runs, first_run, words, first_word = _runs(data, offsets)
         for kind, keys, first in ((_RUN, runs, first_run), (_WORD, words, first_word)):
-            training = np.repeat(learn[row : row + len(first) - 1], np.diff(first))
-            known, counts = np.unique(keys[training], return_counts=True)
-            found[kind] += [(known, counts), ((rest := np.unique(keys[~training])), np.zeros(len(rest), int))]
+            found[kind].add(keys, np.repeat(learn[row : row + len(first) - 1], np.diff(first)))
     tables = []
-    for kind, parts in found.items():
-        keys, at = np.unique(np.concatenate([np.zeros(0, np.uint64), *(k for k, _ in parts)]), return_inverse=True)
-        counts = np.bincount(at, np.concatenate([np.zeros(0), *(c for _, c in parts)]), len(keys)).astype(np.int64)
+    for kind in list(found):
+        keys, counts = found.pop(kind).merge()
         tables.append(pa.table({"chunk": pa.array(np.full(len(keys), chunk["chunk"][0].as_py()), pa.int64()), "kind": pa.array(np.full(len(keys), kind), pa.int32()), "key": keys.view(np.int64), "n": counts}))
     return pa.concat_tables(tables)
 
