@@ -6,7 +6,7 @@
    candidates form *clusters*, found from one link per class and band.
 3. Clusters are cut into blocks of bounded size.  A task compares the classes of its block, and
    a few pivots of the cluster, by estimated similarity and then on the full sets.  It returns
-   a spanning forest of the links it found, never all pairs.
+   one link per class that it joined to others, never all pairs.
 4. Where a cluster has several blocks, the classes that are still outside its largest component
    meet all other blocks in the same way, so no candidate pair is left untested.
 """
@@ -67,7 +67,7 @@ def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """A spanning forest of the links between classes of different components, left side to all."""
+    """Links between classes of different components, left side to all: each joined component to the smallest class it is linked with."""
     block = block.sort_values(["class_id", "is_left"], ascending=[True, False]).drop_duplicates("class_id")
     ids = block["class_id"].to_numpy()
     sets = [np.frombuffer(b, np.uint64) for b in block["shingles"]]
@@ -78,7 +78,7 @@ def _links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
     component = component.copy()
     left = block["is_left"].to_numpy()
     share = round(threshold * 100)
-    found = []
+    start = component.copy()
     for i in np.flatnonzero(left):
         near = (component != component[i]) & (~left | (np.arange(len(ids)) > i))
         near &= (np.minimum(sizes, sizes[i]) * 100 >= share * np.maximum(sizes, sizes[i])) & (bands == bands[i]).any(axis=1)
@@ -92,9 +92,13 @@ def _links(block: pd.DataFrame, threshold: float) -> pd.DataFrame:
                 continue
             both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             if 100 * both >= share * (sizes[i] + sizes[j] - both):
-                found.append((ids[i], ids[j]))
                 component[component == component[j]] = component[i]
-    return pd.DataFrame(found, columns=["a", "b"])
+    # ids are sorted, so the first class of a component is its smallest
+    _, own = np.unique(start, return_index=True)
+    _, smallest, joined = np.unique(component, return_index=True, return_inverse=True)
+    roots = smallest[joined[own]]
+    moved = own != roots
+    return pd.DataFrame({"a": ids[own[moved]], "b": ids[roots[moved]]})
 
 
 def _compare(blocks: DataFrame, threshold: float) -> DataFrame:
@@ -199,8 +203,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str, text_column: str, sh
         *split.columns, F.lit(False).alias("is_left"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("left_blocks") - 1)).alias("left_block"), block.alias("right_block"),
     )
-    more = _compare(lefts.unionByName(rights), threshold)
-    groups = connected_components(stored(links.union(more), "near-links"))
+    more = stored(_compare(lefts.unionByName(rights), threshold), "near-links")
+    # the components found so far are stars already, and stay as they are without further links
+    groups = found if more.isEmpty() else connected_components(found.union(more))
 
     named = (
         classes.select("class_id", "first_id")
