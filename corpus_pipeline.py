@@ -37,11 +37,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     sha = "__sha256"
     copies = exact_duplicates(docs, "doc_id", "text").filter("group_size > 1")
     copies = stored(copies.select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__sha"), "kept"), "repeated-texts")
+    # both lists are stored, so that joins know how short they are
+    dropped = stored(copies.filter("NOT kept").drop("kept").distinct(), "dropped-copies")
+    # rows that repeat both id and text are all marked as kept
+    again = stored(copies.filter("kept").groupBy("__id", "__sha").count().filter("count > 1"), "repeated-rows")
     marked = docs.withColumn(sha, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col(sha) == F.col("__sha"))
-    rest = marked.join(copies.filter("NOT kept"), same, "left_anti")
-    # rows that repeat both id and text are all marked as kept
-    again = copies.filter("kept").groupBy("__id", "__sha").count().filter("count > 1")
+    rest = marked.join(dropped, same, "left_anti")
     once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", sha])
     return rest.join(again, same, "left_anti").union(once).select(docs.columns)
 
