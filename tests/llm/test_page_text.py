@@ -32,3 +32,35 @@ def test_text_that_a_host_repeats_is_dropped_outside_articles(spark):
 
 def test_empty_table(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string"), "page_id", "url", "html").count() == 0
+
+
+def _texts(spark, pages: list[str], host: str = "h.example.com") -> list[str]:
+    rows = [(i, f"http://{host}/{i}", page) for i, page in enumerate(pages)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html")
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_repeated_notice_in_articles_goes_but_copied_articles_stay(spark):
+    page = "<article><h1>Title {i}</h1><h2>Summary</h2><p>Body {i}</p><div class='x1'>Read our terms</div></article>"
+    assert _texts(spark, [page.format(i=i) for i in range(30)]) == [f"Title {i}\nSummary\nBody {i}" for i in range(30)]
+    assert _texts(spark, [page.format(i=1)] * 30) == ["Title 1\nSummary\nBody 1\nRead our terms"] * 30
+
+
+def test_teaser_is_not_the_article(spark):
+    page = "<div class='story'><p>A long story about many things.</p></div><article><p>Read more</p></article>"
+    assert _texts(spark, [page]) == ["A long story about many things."]
+
+
+def test_misleading_names(spark):
+    page = """<article><p>Text {i}</p><section class="related-work"><p>Others did {i}</p></section><p class="share-price">{i} euros</p>
+    <div class="related-posts">More</div><div class="share-buttons">Post it</div><div class="google-ad">Buy {i}</div><p id="comment-{i}">Nice {i}</p></article>"""
+    assert _texts(spark, [page.format(i=i) for i in range(30)]) == [f"Text {i}\nOthers did {i}\n{i} euros" for i in range(30)]
+
+
+def test_page_inside_a_form(spark):
+    assert _texts(spark, ["<form><label>Search</label><main><p>Body</p><form><p>Your mail</p></form></main></form>"]) == ["Body"]
+
+
+def test_very_long_page(spark):
+    page = "<article>" + "<p>one two</p>" * 50_000 + "</article>" + "<div>" * 20_000
+    assert _texts(spark, [page]) == ["\n".join(["one two"] * 50_000)]
