@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from vitrine.llm.personal_data import LABELERS, find_personal_data, reliabilities
 
 
@@ -52,12 +54,30 @@ def test_announced_secrets_are_added(spark):
         assert [s.kind for s in row.spans] == [[], ["secret"], ["email"], ["phone"]][row.doc_id % 4]
 
 
+def test_names_of_persons(spark):
+    """Made-up people: known given names and titled names count, things called after people do not."""
+    texts = {
+        "We met Anna Schmidt in town": "Anna Schmidt",
+        "é by Mrs. Zyx Ortega-Ruiz yesterday": "Mrs. Zyx Ortega-Ruiz",
+        "Signed: Jean-Paul Dupont, director": "Jean-Paul Dupont",
+        "at the John Miller Hospital today": None,
+        "The Old Town of Annapolis and anna schmidt": None,
+    }
+    filler = [f"write to u{i}@mail.example.com now" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate([*texts] * 30 + filler)), "doc_id long, text string").withColumn("kind", F.lit(1))
+    found = find_personal_data(docs, "doc_id", "text").join(docs, "doc_id").filter("text not like 'write%'").collect()
+    assert len(found) == 30 * len(texts)
+    for row in found:
+        assert [(s.kind, row.text[s.start : s.end]) for s in row.spans] == ([("person", texts[row.text])] if texts[row.text] else [])
+        assert row.base == []
+
+
 def test_reliable_labelers_are_told_from_random_ones():
     rng = random.Random(1)
     counts = {}
     for _ in range(4000):
         truth = rng.random() < 0.4
-        votes = tuple(int(rng.random() < (a if truth else b)) for a, b in [(0.9, 0.1), (0.85, 0.1), (0.5, 0.5), (0.9, 0.2), (0.8, 0.1)])
+        votes = tuple(int(rng.random() < (a if truth else b)) for a, b in [(0.9, 0.1), (0.85, 0.1), (0.5, 0.5), (0.9, 0.2), (0.8, 0.1), (0.7, 0.2)])
         counts[votes] = counts.get(votes, 0) + 1
     rates, _ = reliabilities([("number", v, n) for v, n in sorted(counts.items())])
     hit, miss = rates[LABELERS[0]]

@@ -1,9 +1,9 @@
 """Personal data in texts: strict patterns, plus looser finds accepted by weak supervision.
 
 Emails, network addresses, payment cards and phone numbers that satisfy strict rules always
-count.  Long numbers and long mixed codes are only candidates.  Several labelers vote on every
-span: the strict pattern, a list of telling words before it, the signs around it, its shape and
-its checksum.  Expectation-maximisation estimates from the votes on all texts how reliable each
+count.  Long numbers, long mixed codes and names of persons are only candidates.  Several
+labelers vote on every span: the strict pattern, a list of telling words before it, the signs
+around it, its shape, its checksum and a gazetteer of given names.  Expectation-maximisation estimates from the votes on all texts how reliable each
 labeler is and how likely each pattern of votes is personal data; a logistic classifier learns
 these likelihoods and decides on the candidates.
 
@@ -22,7 +22,21 @@ from vitrine.llm.storage import stored
 
 #: Strict kinds in the order of their spans, then candidate kinds.
 STRICT = ["email", "ip", "card", "phone"]
-LOOSE = ["number", "secret"]
+LOOSE = ["number", "secret", "person"]
+
+#: Common given names in English, French, German and Spanish.
+GIVEN_NAMES = (
+    "Alexander Alice Ana Andrea Andrew Anna Anne Antonio Barbara Carlos Carmen Catherine Charles Christian Christine Claire Claudia"
+    " Daniel David Elena Elizabeth Emily Emma Eva Fernando Francisco François Hans Helen Isabel Jacques James Javier Jean Jennifer"
+    " Jessica John José Joseph Juan Julia Karl Katharina Klaus Laura Linda Louis Lucía Luis Manuel Margaret Maria Marie Martin Mary"
+    " Matthias María Michael Michel Miguel Monika Nicolas Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah"
+    " Sophie Stefan Susan Thomas Ursula William Wolfgang"
+).split()
+#: Forms of address that stand before a name.
+TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+#: Last words of names that belong to places, organisations and prizes called after a person.
+_NOT_PERSONS = "Airport|Avenue|Award|Bridge|Church|College|Company|Foundation|Hospital|House|Institute|Platz|Prize|Road|School|Square|Street|University"
+_NAME = r"\p{Lu}[\p{L}\x27’-]*+"
 
 # Possessive loops keep long runs off the stack; a look-behind or \G starts each run only once.
 _PATTERNS = {
@@ -31,13 +45,14 @@ _PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "secret": r"(?:\G|(?<![A-Za-z0-9]))(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{20,}+",
+    "person": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:(?:{'|'.join(TITLES)})\.? {_NAME}|(?:{'|'.join(GIVEN_NAMES)})(?:-{_NAME})? {_NAME})(?: {_NAME}){{0,2}}+",
 }
-_HINTS = {"email": "@", "ip": ".", "phone": "+"}
+_HINTS = {"email": "@", "ip": ".", "phone": "+", "person": " "}
 #: Words that announce personal data.
-_CUES = "token|secret|password|passwd|api.?key|card|visa|account|iban|phone|tel|call|fax|mobile|mail|contact"
+_CUES = "token|secret|password|passwd|api.?key|card|visa|account|iban|phone|tel|call|fax|mobile|mail|contact|name|author|signed|born|dear"
 #: Characters before a span that labelers look at.
 _BEFORE = 24
-LABELERS = ["strict", "cue", "signs", "shape", "checksum"]
+LABELERS = ["strict", "cue", "signs", "shape", "checksum", "gazetteer"]
 
 _SPAN = "struct<start:int,end:int,found:string,before:string>"
 
@@ -99,15 +114,20 @@ def _judged(kind: str, strict: bool, span: Column) -> Column:
     shape = {
         "number": _vote(digits.between(13, 19), digits > 19),
         "secret": _vote(count.isin(32, 40, 64), (count > 128) | (digits * 10 < count)),
+        "person": _vote(~(called := found.rlike(f" ({_NOT_PERSONS})$")), called),
     }.get(kind, F.lit(-1))
     card_like = digits.between(13, 19)
     checksum = _vote(card_like & _luhn(_digits(found)), card_like) if kind in ("number", "card") else F.lit(-1)
+    person = kind == "person"
+    titled = found.rlike(f"^({'|'.join(TITLES)})\\b") if person else F.lit(False)
     votes = {
-        "strict": F.lit(1 if strict else 0),
-        "cue": _vote(before.rlike(f"(?i)\\b({_CUES})\\b")),
+        # No strict pattern could tell names of persons from others, so it has no opinion on them.
+        "strict": F.lit(-1 if person else int(strict)),
+        "cue": _vote(before.rlike(f"(?i)\\b({_CUES})\\b") | titled),
         "signs": _vote(before.rlike("[=:]\\s*[\"']?$"), before.rlike("[A-Za-z0-9.,/_-]$")),
         "shape": shape,
         "checksum": checksum,
+        "gazetteer": _vote(known := found.rlike(f"(?<!\\p{{L}})({'|'.join(GIVEN_NAMES)})(?!\\p{{L}})"), ~known) if person else F.lit(-1),
     }
     return F.struct(
         F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
@@ -124,9 +144,9 @@ def _candidates(rows: DataFrame) -> DataFrame:
     """Judged spans of each row: ``strict`` ones by kind and place, and ``loose`` ones apart from them."""
     rows = rows.select("id", "text", *(_located("text", kind).alias(f"at_{kind}") for kind in _PATTERNS))
     kept = [F.filter(f"at_{kind}", _each(_passes, kind)).alias(f"ok_{kind}") for kind in STRICT]
-    rows = rows.select("id", F.col("at_card").alias("at_number"), "at_secret", *kept)
+    rows = rows.select("id", F.col("at_card").alias("at_number"), "at_secret", "at_person", *kept)
     strict = F.concat(*(F.transform(f"ok_{kind}", _each(_judged, kind, True)) for kind in STRICT))
-    rows = rows.select("id", "at_number", "at_secret", strict.alias("strict"))
+    rows = rows.select("id", "at_number", "at_secret", "at_person", strict.alias("strict"))
 
     def apart(others: str, span: Column) -> Column:
         return ~F.exists(others, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
@@ -136,6 +156,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
     loose = F.concat(
         F.transform(numbers, _each(_judged, "number", False)),
         F.transform(F.filter("at_secret", _each(apart, "strict")), _each(_judged, "secret", False)),
+        F.transform(F.filter("at_person", _each(apart, "strict")), _each(_judged, "person", False)),
     )
     return rows.select("id", "strict", loose.alias("loose"))
 
