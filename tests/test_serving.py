@@ -39,6 +39,13 @@ def test_store_upsert_is_idempotent_and_append_is_not(spark, tmp_path):
     assert store.read_unkeyed("kpis").count() == 2
 
 
+def test_store_keeps_the_last_row_to_arrive(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path / "serving"))
+    batch = spark.createDataFrame([(1, "z", 1), (1, "a", 3), (1, "m", 2)], "_id bigint, a string, seq int")
+    for _ in range(2):
+        assert [tuple(r) for r in store.upsert("dim", batch, AS_OF, sequence_col="seq").collect()] == [(1, "a", AS_OF)]
+
+
 def test_upsert_summary_counts(spark):
     target = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "_id bigint, a string")
     batch = spark.createDataFrame([(1, "x"), (2, "changed"), (3, None), (4, "new")], "_id bigint, a string")

@@ -44,6 +44,7 @@ from vitrine.operators.serving import (
 from vitrine.plans import retail
 from vitrine.session import ensure_checkpoint_dir, job_folder, workspace
 from vitrine.sources import fs
+from vitrine.sources.buckets import BucketedTable
 from vitrine.sources.store import ServingStore
 from vitrine.sources.tables import read_csv, read_latest, scan_report, side_by_side, store, write_csv, write_version
 
@@ -545,9 +546,12 @@ def prepare_serving(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_dim_client(spark: SparkSession, root: str) -> DataFrame:
-    """The client dimension merged into the keyed serving collection, as a new version."""
-    lake = workspace(spark, "upsert")
-    return _seeded_store(spark, root, lake).upsert("served_dim_client", _client_batch(spark, root), LOAD_TIME)
+    """The client dimension merged into the keyed serving collection, as a new version of the buckets that it touches."""
+    served = read(spark, root, "served_dim_client")
+    collection = BucketedTable(spark, f"{workspace(spark, 'upsert')}/served_dim_client", buckets=8)
+    collection.seed(served)
+    merged = collection.merge(_client_batch(spark, root), LOAD_TIME)
+    return (served.limit(0) if merged is None else merged).select(served.columns)
 
 
 def client_history(spark: SparkSession, root: str) -> DataFrame:
