@@ -1,6 +1,6 @@
 """Exact values: ids with long fractions, and bodies that only look like JSON.  All input is made up."""
 
-from vitrine.functions.parsing import parse_id
+from vitrine.functions.parsing import parse_id, parse_number, parse_timestamp
 from vitrine.operators.payloads import parse_body
 
 
@@ -16,3 +16,10 @@ def test_only_one_valid_json_value_is_a_usable_body(spark):
     bad = ['{"data": [{"a": 1}]}{"data": [{"a": 1}]}', "{'data': [{'a': 1}]}", '{"data": [{"a": 1}]} oops}', '[1][2]', '{"data": [1]}, {"data": [1]}']
     rows = parse_body(spark.createDataFrame([(b,) for b in good + bad], "body string")).collect()
     assert [r.ok for r in rows] == [True] * len(good) + [False] * len(bad)
+
+
+def test_cells_with_white_space_parse_like_clean_ones(spark):
+    for space in ("", " ", "\n", "\r\n", "\u2028", "\xa0"):
+        cells = spark.createDataFrame([(f"12{space}", f"{space}7.50{space}", f"2026-01-02 03:04{space}")], "id string, n string, t string")
+        row = cells.select(parse_id("id"), parse_number("n"), parse_timestamp("t").cast("string")).first()
+        assert tuple(row) == (12, 7.5, "2026-01-02 03:04:00")
