@@ -122,3 +122,18 @@ def test_parsers_run_once_and_small_scans_are_spread(spark, tables):
     assert "Generate inline" in text
     once = evaluate_once(raw.select(F.col("montant").rlike(NUMBER_PATTERN).alias("ok"))).filter("ok")
     assert once._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
+def test_parsing_code_is_short_enough_to_be_compiled(spark, tables):
+    # the JVM runs methods of more than 8000 bytes uncompiled, many times slower
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for parsed in (retail.parse_purchases(jobs.read(spark, tables("sf0.001"), "raw_purchases")), retail.parse_clients(jobs.raw_clients(spark, tables("sf0.001")))):
+        code = debug.codegenString(parsed._jdf.queryExecution().executedPlan())
+        assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))
+
+
+def test_silver_works_out_the_fences_once(spark, tables, tmp_path):
+    raw = jobs.raw_purchases(spark, tables("sf0.001"))
+    retail.store_silver(spark, raw, str(tmp_path), "achats")
+    stored = spark.read.parquet(f"{tmp_path}/fences/achats/v=000000").collect()
+    assert stored == retail.purchase_fences(raw).collect()

@@ -4,10 +4,10 @@
 which does not survive a hot group or a high-cardinality column.  Here the work
 is spread instead:
 
-1. every value gets an order-preserving piece number: its sign, its binary
-   exponent and the leading ``mantissa_bits`` bits of its mantissa, so each
-   piece covers a narrow value range (1/1024 of a power of two by default) and
-   holds a bounded share of the distinct values;
+1. every value gets an order-preserving piece number: its sign and its binary
+   logarithm in steps of ``2**-mantissa_bits``, so each piece covers a narrow
+   value range (1/1024 of a power of two by default) and holds a bounded share
+   of the distinct values;
 2. rows are counted per (group, piece, value), a partial-plus-final aggregate,
    so repeated values collapse before the shuffle;
 3. a running count inside each (group, piece) window, plus the total of the
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 _V = "__v"
 _N = "__n"
 _B = "__piece"
-# Offset that keeps every binary exponent of a finite double (-1074..1023) positive.
+# Offset that keeps the binary logarithm of every finite double (-1074..1024) positive.
 _EXP_OFFSET = 1100
 
 
@@ -39,25 +39,15 @@ def _suffix(p: float) -> str:
 
 
 def order_preserving_piece(v: Column, mantissa_bits: int = 10) -> Column:
-    """A long that orders like ``v``: sign, binary exponent and leading mantissa bits.
+    """A long that orders like ``v``: its sign and the binary logarithm of its size in steps of 2**-mantissa_bits.
 
     Values in the same piece differ by less than 2**-mantissa_bits of their
-    magnitude.  Division by a power of two is exact, and the estimated exponent
-    is corrected by one step either way, so the key is exactly monotone.
+    magnitude.  The logarithm never falls as its argument grows, so neither does the key; one
+    logarithm per row is all that it costs.
     """
-    a = F.abs(v)
-    e0 = F.floor(F.log2(a))
-    ratio0 = a / F.pow(F.lit(2.0), e0)
-    e = F.when(ratio0 >= 2.0, e0 + 1).when(ratio0 < 1.0, e0 - 1).otherwise(e0)
-    scale = 1 << mantissa_bits
-    leading = F.floor(a / F.pow(F.lit(2.0), e) * F.lit(float(scale))) - F.lit(scale)
-    magnitude = (e + F.lit(_EXP_OFFSET)) * F.lit(scale) + leading + F.lit(1)
-    return (
-        F.when(v == 0, F.lit(0))
-        .when(v > 0, magnitude)
-        .otherwise(-magnitude)
-        .cast("long")
-    )
+    steps = float(1 << mantissa_bits)
+    magnitude = F.floor((F.log2(F.abs(v)) + F.lit(float(_EXP_OFFSET))) * F.lit(steps))
+    return F.when(v == 0, F.lit(0)).otherwise(F.signum(v).cast("long") * magnitude).cast("long")
 
 
 def exact_quantiles(

@@ -124,14 +124,20 @@ def fences_of_counts(counts: DataFrame, k: float = 3.0) -> DataFrame:
     return q.select("q1", "q3", (F.col("q1") - F.lit(k) * iqr).alias("lower"), (F.col("q3") + F.lit(k) * iqr).alias("upper"))
 
 
-def stages_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
-    """:func:`purchase_stages` for lines already parsed by :func:`parse_purchases`."""
+def fences_of_parsed(parsed: DataFrame, k: float = 3.0) -> DataFrame:
+    """:func:`purchase_fences` for lines already parsed by :func:`parse_purchases`."""
+    complete = drop_missing(parsed, ["id_achat", "id_client", "date_achat", "montant"]).filter(F.col("montant") >= 0)
+    return iqr_fences(complete, "montant", k)
+
+
+def stages_of_parsed(parsed: DataFrame, k: float = 3.0, fences: DataFrame | None = None) -> DataFrame:
+    """:func:`purchase_stages` for lines already parsed by :func:`parse_purchases`; ``fences`` are theirs, if known."""
     missing = (
         F.col("id_achat").isNull() | F.col("id_client").isNull() | F.col("date_achat").isNull() | F.col("montant").isNull()
     )
     negative = F.col("montant") < 0
-    complete = drop_missing(parsed, ["id_achat", "id_client", "date_achat", "montant"]).filter(F.col("montant") >= 0)
-    bounds = iqr_fences(complete, "montant", k).select(F.struct("lower", "upper")).scalar()
+    fences = fences_of_parsed(parsed, k) if fences is None else fences
+    bounds = fences.select(F.struct("lower", "upper")).scalar()
     inside = F.col("montant").between(F.col("__fences.lower"), F.col("__fences.upper"))
     reason = F.when(missing, "missing").when(negative, "negative").when(~F.coalesce(inside, F.lit(False)), "outlier")
     return parsed.withColumn("__fences", bounds).withColumn("reason", reason).drop("__fences")
@@ -325,9 +331,9 @@ def store_silver(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Clean landed lines into the stored silver table, quarantine, stage audit and null profile.
 
-    ``table`` is 'clients' or 'achats'.  The lines are read and parsed once into a stored table.  The latest
-    version of each id makes up silver; lines that a rule drops go to the quarantine
-    with their landed cells and without a join, and older versions are found by file and line alone.
+    ``table`` is 'clients' or 'achats'.  The lines are read and parsed once into a stored table, and the fences
+    are worked out once from it.  The latest version of each id makes up silver; lines that a rule drops go to the
+    quarantine with their landed cells and without a join, and older versions are those whose file and line did not win.
     Returns (silver, quarantine, audit), each read back from storage.
     """
     if table == "clients":
@@ -337,13 +343,13 @@ def store_silver(
     else:
         cols, order, stages = PURCHASE_COLUMNS, purchase_order(), PURCHASE_STAGES
         parsed = store(parse_purchases(raw, keep_landed=True), f"{lake}/parsed/{table}")
-        judged = stages_of_parsed(parsed, k)
-    passed = judged.filter(F.col("reason").isNull()).select(*cols, *LINEAGE)
-    winners = store(keep_first(passed, [cols[0]], order), f"{lake}/winners/{table}")
+        judged = stages_of_parsed(parsed, k, store(fences_of_parsed(parsed, k), f"{lake}/fences/{table}"))
+    passed = judged.filter(F.col("reason").isNull())
+    winners = store(keep_first(passed.select(*cols, *LINEAGE), [cols[0]], order), f"{lake}/winners/{table}")
     silver = store(winners.select(*cols), f"{lake}/silver/{table}")
-    older = passed.select(*LINEAGE).join(winners.select(*LINEAGE), LINEAGE, "left_anti")
+    older = drop_missing(passed, LINEAGE).select(*LINEAGE, "__landed").join(winners.select(*LINEAGE), LINEAGE, "left_anti")
     dropped = judged.filter(F.col("reason").isNotNull()).select("reason", "__landed.*")
-    superseded = parsed.join(older, LINEAGE, "left_semi").select(F.lit("superseded").alias("reason"), "__landed.*")
+    superseded = older.select(F.lit("superseded").alias("reason"), "__landed.*")
     quarantine = store(dropped.unionByName(superseded), f"{lake}/quarantine/{table}")
     reasons = quarantine.select("reason").unionByName(silver.select(F.lit(None).cast("string").alias("reason")))
     audit = store(stage_audit(reasons, stages), f"{lake}/silver/_audit_{table}")
