@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_number, parse_timestamp
 from vitrine.functions.text import na_to_null
-from vitrine.operators.cleaning import all_null, drop_missing, evaluate_once, keep_first
+from vitrine.operators.cleaning import all_null, drop_missing, evaluate_once, keep_first, spread
 from vitrine.operators.history import add_value_at
 from vitrine.operators.inference import apply_type, infer_types
 from vitrine.operators.restatements import restated_days
@@ -34,6 +34,11 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _inbox(spark: SparkSession, root: str) -> DataFrame:
+    """The arrived files, spread over the cores when the table gives few splits."""
+    return spread(_read(spark, root, "csv_files"))
+
+
 def base_name(path: Column | str) -> Column:
     """The last part of a path."""
     return F.substring_index(path, "/", -1)
@@ -57,7 +62,7 @@ def lines_of(files: DataFrame, kind: str) -> DataFrame:
 
 def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """Land every record of the arrived files in bronze, with its file's path, arrival time and header."""
-    records = file_records(_read(spark, root, "csv_files"), "content")
+    records = file_records(_inbox(spark, root), "content")
     folder = write_version(records, f"{job_folder(spark, 'inbox', root)}/bronze/csv_records")
     return spark.read.parquet(folder).select("file_id", "record_no", "cells")
 
@@ -81,7 +86,7 @@ def load_undeclared_csv(spark: SparkSession, root: str) -> DataFrame:
     Types are inferred from all cells of a table and applied; records without a value and repeated records are dropped.
     """
     name = base_name("path")
-    files = _read(spark, root, "csv_files").filter(retail.cleaner_for(name) == "generic")
+    files = _inbox(spark, root).filter(retail.cleaner_for(name) == "generic")
     lake = job_folder(spark, "undeclared", root)
     named_files = files.select(name.alias("table_name"), "content")
     records = spark.read.parquet(write_version(file_records(named_files, "content"), f"{lake}/records"))
@@ -131,7 +136,7 @@ def country_at_purchase(spark: SparkSession, root: str) -> DataFrame:
 
     Client files that arrived together are one batch; each of its clients is a version from then on.
     """
-    files = _read(spark, root, "csv_files")
+    files = _inbox(spark, root)
     clients = lines_of(files, "clients")
     parsed = retail.parse_clients(clients, keep_landed=True).filter(F.col("id_client").isNotNull())
     parsed = parsed.withColumn("arrived_at", F.col("__landed.arrived_at")).drop("__landed")
@@ -144,7 +149,7 @@ def country_at_purchase(spark: SparkSession, root: str) -> DataFrame:
 
 def store_stock(spark: SparkSession, root: str) -> DataFrame:
     """Per store and product: the last count of the stock, the units sold on later days, and what is left."""
-    files = _read(spark, root, "csv_files")
+    files = _inbox(spark, root)
     store = F.get(F.split("path", "/"), F.lit(2))
     counts = file_records(files.filter(F.lower(base_name("path")) == "stock.csv"), "content").select(
         store.alias("store"),
@@ -175,7 +180,7 @@ def nightly_refreshes(spark: SparkSession, root: str, nights: list[dt.datetime]
     key = fs.fingerprint(spark, [f"{root.rstrip('/')}/{name}.parquet" for name in names])
     lake = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/nightly-{key}"
     served = {name: _read(spark, root, name) for name in names[1:]}
-    files = _read(spark, root, "csv_files")
+    files = _inbox(spark, root)
     out = None
     for as_of in nights:
         arrived = files.filter(F.col("arrived_at") <= F.lit(as_of).cast("timestamp_ntz"))
@@ -188,7 +193,7 @@ def nightly_refreshes(spark: SparkSession, root: str, nights: list[dt.datetime]
 
 def revenue_restatements(spark: SparkSession, root: str, hour: int = 2) -> DataFrame:
     """Which published days each nightly run restated, and by how much; a run takes place every day at ``hour``."""
-    files = _read(spark, root, "csv_files")
+    files = _inbox(spark, root)
 
     def night(arrived_at: str) -> Column:
         return F.to_date(F.col(arrived_at) - F.expr(f"INTERVAL '{hour}' HOUR") + F.expr("INTERVAL '1' DAY - INTERVAL '1' MICROSECOND"))
