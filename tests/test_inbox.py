@@ -157,3 +157,15 @@ def test_restatements_equal_cleaning_everything_again_each_night(spark, tables):
         as_of += dt.timedelta(days=1)
     got = {(r.as_of, r.date): tuple(r)[2:] for r in inbox.revenue_restatements(spark, root).collect()}
     assert got == expected and len(got) > 10
+
+
+def test_files_of_one_row_group_are_cut_by_several_tasks(spark, tmp_path):
+    files = spark.range(200).selectExpr("id file_id", "'a/achats.csv' path", "timestamp_ntz'2026-12-01' arrived_at", "repeat(uuid(), 20) content")
+    files.coalesce(1).write.parquet(f"{tmp_path}/csv_files.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # many splits, of which one holds the row group
+    try:
+        tasks = inbox._inbox(spark, str(tmp_path)).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert tasks > 1

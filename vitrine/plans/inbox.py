@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_number, parse_timestamp
 from vitrine.functions.text import na_to_null
-from vitrine.operators.cleaning import all_null, drop_missing, evaluate_once, keep_first, spread
+from vitrine.operators.cleaning import all_null, drop_missing, evaluate_once, keep_first
 from vitrine.operators.history import add_value_at
 from vitrine.operators.inference import apply_type, infer_types
 from vitrine.operators.restatements import restated_days
@@ -35,8 +35,17 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _inbox(spark: SparkSession, root: str) -> DataFrame:
-    """The arrived files, spread over the cores when the table gives few splits."""
-    return spread(_read(spark, root, "csv_files"))
+    """The arrived files, dealt over the cluster."""
+    return deal_files(_read(spark, root, "csv_files"))
+
+
+def deal_files(files: DataFrame) -> DataFrame:
+    """Deal files over the cores before their texts are cut.
+
+    Thousands of texts fit one row group, which a single task reads however many splits the scan
+    has; moving a text costs little beside cutting it.
+    """
+    return files.repartition(4 * files.sparkSession.sparkContext.defaultParallelism, "file_id")
 
 
 def base_name(path: Column | str) -> Column:
