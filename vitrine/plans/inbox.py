@@ -24,7 +24,7 @@ from vitrine.session import ensure_checkpoint_dir, job_folder
 from vitrine.sources import fs
 from vitrine.sources.csv_text import file_header, file_records, named_cell
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import write_version
+from vitrine.sources.tables import store, write_version
 
 #: Times of the nightly runs.
 NIGHTS = [dt.datetime(2026, 12, 30, 2), dt.datetime(2026, 12, 31, 2), dt.datetime(2027, 1, 1, 2), dt.datetime(2027, 1, 2, 2)]
@@ -159,9 +159,9 @@ def country_at_purchase(spark: SparkSession, root: str) -> DataFrame:
 def store_stock(spark: SparkSession, root: str) -> DataFrame:
     """Per store and product: the last count of the stock, the units sold on later days, and what is left."""
     files = _inbox(spark, root)
-    store = F.get(F.split("path", "/"), F.lit(2))
+    shop = F.get(F.split("path", "/"), F.lit(2))
     counts = file_records(files.filter(F.lower(base_name("path")) == "stock.csv"), "content").select(
-        store.alias("store"),
+        shop.alias("store"),
         na_to_null(named_cell("produit")).alias("produit"),
         parse_timestamp(na_to_null(named_cell("compte_le"))).alias("counted_at"),
         parse_number(na_to_null(named_cell("quantite"))).alias("counted"),
@@ -170,7 +170,8 @@ def store_stock(spark: SparkSession, root: str) -> DataFrame:
     order = [F.col(c).desc() for c in ("counted_at", "arrived_at", "counted")]
     last = keep_first(drop_missing(counts, ["store", "produit", "counted_at", "counted"]), ["store", "produit"], order).drop("arrived_at")
     # a purchase belongs to the store whose file holds the line that was kept
-    lines = retail.stages_of_parsed(retail.parse_purchases(lines_of(files, "achats"))).filter(F.col("reason").isNull())
+    parsed = store(retail.parse_purchases(lines_of(files, "achats")), f"{job_folder(spark, 'stock', root)}/parsed/achats")
+    lines = retail.stages_of_parsed(parsed).filter(F.col("reason").isNull())
     by_store = lines.withColumn("store", F.get(F.split("source_file", "/"), F.lit(2)))
     order = [*retail.purchase_order()[:3], F.col("store").asc_nulls_last(), *retail.purchase_order()[3:]]
     sales = keep_first(by_store, ["id_achat"], order).groupBy("store", "produit", F.to_date("date_achat").alias("day")).agg(F.count(F.lit(1)).alias("units"))
