@@ -203,17 +203,17 @@ def nightly_refreshes(spark: SparkSession, root: str, nights: list[dt.datetime]
 
 def revenue_restatements(spark: SparkSession, root: str, hour: int = 2) -> DataFrame:
     """Which published days each nightly run restated, and by how much; a run takes place every day at ``hour``."""
-    files = _inbox(spark, root)
 
     def night(arrived_at: str) -> Column:
         return F.to_date(F.col(arrived_at) - F.expr(f"INTERVAL '{hour}' HOUR") + F.expr("INTERVAL '1' DAY - INTERVAL '1' MICROSECOND"))
 
-    first, last = files.agg(F.min(night("arrived_at")), F.max(night("arrived_at"))).first()
+    first, last = _read(spark, root, "csv_files").agg(F.min(night("arrived_at")), F.max(night("arrived_at"))).first()
     if first is None:
         first = last = dt.date(1970, 1, 1)
-    parsed = retail.parse_purchases(lines_of(files, "achats"), keep_landed=True)
+    parsed = retail.parse_purchases(lines_of(_inbox(spark, root), "achats"), keep_landed=True)
     complete = drop_missing(parsed, ["id_achat", "id_client", "date_achat", "montant"]).filter("montant >= 0")
     seen = complete.withColumn("first_run", F.date_diff(night("__landed.arrived_at"), F.lit(first)))
-    days = restated_days(seen.drop("__landed"), (last - first).days + 1)
+    lines = store(seen.drop("__landed"), f"{job_folder(spark, 'restatements', root)}/lines")
+    days = restated_days(lines, (last - first).days + 1)
     as_of = F.lit(dt.datetime.combine(first, dt.time(hour))).cast("timestamp_ntz") + F.make_dt_interval(F.col("run"))
     return days.select(as_of.alias("as_of"), "date", "added", "removed", "changed", "revenue_before", "revenue_after")
