@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.operators.history import CURRENT, add_value_at, keep_history, open_history
 from vitrine.plans import inbox, retail
+from vitrine.session import workspace
 from vitrine.sources.store import ServingStore
 from vitrine.streaming.clients import COLLECTION, upsert_clients
 
@@ -169,3 +170,12 @@ def test_files_of_one_row_group_are_cut_by_several_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert tasks > 1
+
+
+def test_nightly_runs_cut_the_files_once(spark, tables, monkeypatch):
+    cut = []
+    lines_of = inbox.lines_of
+    monkeypatch.setattr(inbox, "lines_of", lambda files, kind: cut.append(kind) or lines_of(files, kind))
+    monkeypatch.setattr(inbox, "ensure_checkpoint_dir", lambda session: workspace(session, "nights"))
+    assert inbox.nightly_refreshes(spark, tables("sf0.001"), inbox.NIGHTS[:2]).count() == 2
+    assert sorted(cut) == ["achats", "clients"]

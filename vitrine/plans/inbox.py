@@ -24,7 +24,7 @@ from vitrine.session import ensure_checkpoint_dir, job_folder
 from vitrine.sources import fs
 from vitrine.sources.csv_text import file_header, file_records, named_cell
 from vitrine.sources.store import ServingStore
-from vitrine.sources.tables import store, write_version
+from vitrine.sources.tables import latest_version, store, write_version
 
 #: Times of the nightly runs.
 NIGHTS = [dt.datetime(2026, 12, 30, 2), dt.datetime(2026, 12, 31, 2), dt.datetime(2027, 1, 1, 2), dt.datetime(2027, 1, 2, 2)]
@@ -184,17 +184,23 @@ def nightly_refreshes(spark: SparkSession, root: str, nights: list[dt.datetime]
     """Refresh everything each night from the files that have arrived by then; the headline figures of each run.
 
     All runs share one lake, which belongs to the input files: a run that stopped is resumed when it is
-    started again, and one that has published does not publish again.
+    started again, and one that has published does not publish again.  The files are cut into lines once for all runs.
     """
     names = ("csv_files", "served_dim_client", "served_kpis")
     key = fs.fingerprint(spark, [f"{root.rstrip('/')}/{name}.parquet" for name in names])
     lake = f"{ensure_checkpoint_dir(spark).rstrip('/')}/vitrine/nightly-{key}"
     served = {name: _read(spark, root, name) for name in names[1:]}
     files = _inbox(spark, root)
+
+    def landed(kind: str) -> DataFrame:
+        path = f"{lake}/inbox/{kind}"
+        return spark.read.parquet(latest_version(spark, path) or write_version(lines_of(files, kind), path))
+
+    clients, purchases = landed("clients"), landed("achats")
     out = None
     for as_of in nights:
-        arrived = files.filter(F.col("arrived_at") <= F.lit(as_of).cast("timestamp_ntz"))
-        retail.full_refresh(spark, lines_of(arrived, "clients"), lines_of(arrived, "achats"), lake, as_of, served)
+        arrived = F.col("arrived_at") <= F.lit(as_of).cast("timestamp_ntz")
+        retail.full_refresh(spark, clients.filter(arrived), purchases.filter(arrived), lake, as_of, served)
         published = ServingStore(spark, f"{lake}/serving").read_batch("served_kpis", retail.run_id(as_of))
         figures = published.select(F.col("_written_at").alias("as_of"), "total_revenue", "total_transactions", "avg_order_value")
         out = figures if out is None else out.unionByName(figures)
