@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.operators.cleaning import keep_first
 from vitrine.operators.modeling import DIM_CLIENT_COLUMNS
 from vitrine.operators.serving import prepare_serving, upsert
-from vitrine.plans.inbox import lines_of
+from vitrine.plans.inbox import deal_files, lines_of
 from vitrine.plans.retail import client_order, parse_clients
 from vitrine.sources.store import ServingStore
 
@@ -27,7 +27,7 @@ COLLECTION = "served_dim_client"
 
 def upsert_clients(epoch: int, files: DataFrame, served: DataFrame, state: ServingStore, collections: ServingStore, as_of: dt.datetime) -> None:
     """Merge the client files of one batch; ``served`` is the collection as it was before the stream."""
-    arrived = parse_clients(lines_of(files, "clients")).filter(F.col("id_client").isNotNull()).withColumn("arrived", F.lit(True))
+    arrived = parse_clients(lines_of(deal_files(files), "clients")).filter(F.col("id_client").isNotNull()).withColumn("arrived", F.lit(True))
     earlier = state.read_before("best_client_lines", epoch)
     lines = arrived if earlier is None else arrived.unionByName(earlier.withColumn("arrived", F.lit(False)))
     best = state.write_epoch("best_client_lines", epoch, keep_first(lines, ["id_client"], client_order()))
