@@ -27,3 +27,10 @@ def test_grouped_quantiles_match_numpy(spark, groups):
         expected = np.quantile(np.array(vals, dtype=float), probs)
         for name, e in zip([f"q_{str(p).replace('.', '_')}" for p in probs], expected):
             assert abs(got[g][name] - e) <= 1e-9 * max(1.0, abs(e))
+
+
+def test_values_are_counted_once(spark):
+    df = spark.range(1000).selectExpr("cast(id % 97 as double) v")
+    found = exact_quantiles(df, "v", [0.5], names=["median"])
+    assert found.collect()[0]["median"] == 46.5  # 30 values occur 11 times, the others 10 times
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()

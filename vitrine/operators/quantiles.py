@@ -74,7 +74,8 @@ def exact_quantiles(
     values = df.select(*g, v.alias(_V), weight.alias("__w")).filter(F.col(_V).isNotNull() & ~F.isnan(_V))
 
     # 1-2. rows per (group, piece, value)
-    pieces = values.withColumn(_B, order_preserving_piece(F.col(_V), mantissa_bits))
+    # a piece is never null; saying so keeps both readers of the counts alike, so that Spark counts once for both
+    pieces = values.withColumn(_B, F.coalesce(order_preserving_piece(F.col(_V), mantissa_bits), F.lit(0).cast("long")))
     counts = pieces.groupBy(*g, _B, _V).agg(F.sum("__w").alias(_N)).filter(F.col(_N) > 0)
 
     # 3. rank range of each distinct value within its piece, then across pieces
