@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import byte_pairs, toxicity
 from vitrine.llm.contamination import contaminated
 from vitrine.llm.exact_duplicates import exact_duplicates
+from vitrine.llm.lookup import split_by_list
 from vitrine.llm.near_duplicates import near_duplicate_classes
 from vitrine.llm.storage import stored
 
@@ -37,15 +38,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     sha = "__sha256"
     copies = exact_duplicates(docs, "doc_id", "text").filter("group_size > 1")
     copies = stored(copies.select(F.col("doc_id").alias("__id"), F.unhex("text_sha256").alias("__sha"), "kept"), "repeated-texts")
-    # both lists are stored, so that joins know how short they are
-    dropped = stored(copies.filter("NOT kept").drop("kept").distinct(), "dropped-copies")
     # rows that repeat both id and text are all marked as kept
-    again = stored(copies.filter("kept").groupBy("__id", "__sha").count().filter("count > 1"), "repeated-rows")
-    marked = docs.withColumn(sha, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    listed = stored(copies.groupBy("__id", "__sha").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).filter("NOT kept OR n > 1"), "listed-copies")
+    marked, single = split_by_list(docs, F.xxhash64("doc_id"), listed, F.xxhash64("__id"))
+    marked = marked.withColumn(sha, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col(sha) == F.col("__sha"))
-    rest = marked.join(dropped, same, "left_anti")
-    once = rest.join(again, same, "left_semi").dropDuplicates(["doc_id", sha])
-    return rest.join(again, same, "left_anti").union(once).select(docs.columns)
+    rest = marked.join(listed, same, "left_anti")
+    once = marked.join(listed.filter("kept"), same, "left_semi").dropDuplicates(["doc_id", sha])
+    return single.union(rest.select(docs.columns)).union(once.select(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     groups = near_duplicate_classes(docs, "doc_id", "text", shingle_words=5, threshold=0.8)
     groups = stored(groups.select("doc_id", "kept"), "near-decisions")
     dropped = groups.filter("NOT kept").join(groups.filter("kept"), "doc_id", "left_anti").select("doc_id").distinct()
-    return docs.join(stored(dropped, "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(dropped, "dropped-ids")
+    listed, others = split_by_list(docs, F.xxhash64("doc_id"), dropped, F.xxhash64("doc_id"))
+    return others.union(listed.join(dropped, "doc_id", "left_anti").select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -82,3 +82,19 @@ def test_exact_copies_go_whatever_other_columns_are_called(spark):
     assert kept.columns == docs.columns
     got = sorted((r.doc_id or 0, r.text) for r in kept.collect())
     assert got == [(0, "c"), (2, "a"), (2, "b"), (4, ""), (5, "A")]
+
+
+def test_documents_without_copies_are_not_shuffled(spark):
+    rows = [(i, f"text {i}") for i in range(2000)] + [(2000, "text 7"), (2001, "text 8"), (2001, "text 8"), (None, "text 9"), (None, None), (2002, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # lists of copies are too long to broadcast in a large corpus
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.doc_id, r.text) for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan
+    assert got == sorted([(i, f"text {i}") for i in range(2000) if i not in (7, 8)] + [(2000, "text 7"), (2001, "text 8"), (2002, "")])

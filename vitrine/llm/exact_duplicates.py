@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.llm.lookup import split_by_list
 from vitrine.llm.storage import stored
 
 #: Parts in which the copies of one digest are merged before they meet.
@@ -32,9 +33,10 @@ def exact_duplicates(docs: DataFrame, id_column: str, text_column: str, digest:
     rows = rows.select("id", "text", sha.alias("sha"), (F.xxhash64("text") if digest is None else digest).alias("digest"))
 
     repeated = stored(rows.groupBy("digest").agg(F.count("*").alias("n")).filter("n > 1").select("digest"), "repeated-digests")
+    candidates, _ = split_by_list(rows, F.xxhash64("digest"), repeated, F.xxhash64("digest"))
     salt = F.pmod(F.xxhash64("id"), F.lit(SALTS))
     parts = (
-        rows.join(repeated, "digest", "left_semi")
+        candidates.join(repeated, "digest", "left_semi")
         .groupBy("digest", "text", salt.alias("salt"))
         .agg(F.max("id").alias("keep_id"), F.count("*").alias("n"))
     )

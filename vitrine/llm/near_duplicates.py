@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
+from vitrine.llm.lookup import split_by_list
 from vitrine.llm.sketches import jaccard_estimate, sketch
 from vitrine.llm.storage import stored
 from vitrine.llm.words import shingle_sets
@@ -168,7 +169,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str, text_column: str, sh
         .join(classes.withColumnRenamed("class_id", "node"), "node")
         .select(F.col("node").alias("class_id"), F.col("component").alias("cluster"), "blocks", "registers", F.col("first_id").cast("string").alias("row_id"))
     )
-    members = wanted.join(texts, "row_id").select("class_id", "cluster", "blocks", "registers", "text")
+    wanted = stored(wanted, "near-wanted")
+    wanted_texts, _ = split_by_list(texts, F.xxhash64("row_id"), wanted, F.xxhash64("row_id"))
+    members = wanted.join(wanted_texts, "row_id").select("class_id", "cluster", "blocks", "registers", "text")
     schema = "class_id string, cluster string, blocks long, registers binary, shingles binary"
     members = stored(members.mapInArrow(lambda b: _with_sets(b, shingle_words), schema), "near-members")
 
